@@ -20,7 +20,7 @@ from __future__ import annotations
 import json
 import secrets
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -64,6 +64,28 @@ PROPERTIES = T.StructType(
 )
 
 
+def chain_of(parents: Mapping[int, int | None], snapshot_id: int) -> list[int]:
+    """Follow parent links from ``snapshot_id`` while the parent is a retained snapshot."""
+    out, seen = [snapshot_id], {snapshot_id}
+    parent = parents.get(snapshot_id)
+    while parent is not None and parent in parents and parent not in seen:
+        out.append(parent)
+        seen.add(parent)
+        parent = parents.get(parent)
+    return out
+
+
+def current_from_history(parents: Mapping[int, int | None], history: Sequence[tuple]) -> int | None:
+    """Current snapshot from (made_current_at, snapshot_id) rows: the latest; ties go to the child."""
+    if not history:
+        return None
+    latest = max(t for t, _ in history)
+    tied = {sid for t, sid in history if t == latest}
+    tied_parents = {parents.get(sid) for sid in tied}
+    heads = sorted(tied - tied_parents)
+    return heads[0] if heads else sorted(tied)[0]
+
+
 def new_snapshot_id() -> int:
     """A random positive 62-bit id, unique across tables with overwhelming probability."""
     return secrets.randbits(62) or 1
@@ -80,6 +102,7 @@ class VersionStore:
     spark: SparkSession
     root: str
     clock: Callable[[], datetime] = _now
+    _schemas: dict = field(default_factory=dict, repr=False)
 
     # -- layout --------------------------------------------------------------------------
 
@@ -135,10 +158,13 @@ class VersionStore:
         return self._read("history_log", HISTORY_LOG).join(expired, ["table_name", "snapshot_id"], "left_anti")
 
     def schema(self, table: str) -> T.StructType:
+        if table in self._schemas:
+            return self._schemas[table]
         row = self.properties(table).where(F.col("key") == F.lit("schema")).select("value").first()
         if row is None:
             raise ValueError(f"table {table!r} does not exist")
-        return T.StructType.fromJson(json.loads(row.value))
+        self._schemas[table] = T.StructType.fromJson(json.loads(row.value))
+        return self._schemas[table]
 
     def exists(self, table: str) -> bool:
         return not self.properties(table).where(F.col("key") == F.lit("schema")).isEmpty()
@@ -169,21 +195,42 @@ class VersionStore:
             out = out.where(F.col("table_name") == F.lit(table))
         return out
 
+    def _log_rows(self, table: str) -> tuple[dict[int, int | None], list[tuple]]:
+        """The table's retained snapshots (id to parent) and its history rows.
+
+        Like any table format, a single table's reads and commits are planned from its
+        metadata on the driver; the metadata is one row per commit, and expiry keeps it short.
+        """
+        snaps = self.snapshots().where(F.col("table_name") == F.lit(table)).select("snapshot_id", "parent_id").collect()
+        hist = (
+            self.history()
+            .where(F.col("table_name") == F.lit(table))
+            .select("made_current_at", "snapshot_id")
+            .collect()
+        )
+        return {r.snapshot_id: r.parent_id for r in snaps}, [(r.made_current_at, r.snapshot_id) for r in hist]
+
     def current_snapshot(self, table: str) -> int | None:
-        cur = V.current_snapshots(
-            self.history().where(F.col("table_name") == F.lit(table)), self.snapshots()
-        ).first()
-        return None if cur is None else cur.snapshot_id
+        """The snapshot of the latest history row; among tied rows, the one that is nobody's parent."""
+        parents, hist = self._log_rows(table)
+        return current_from_history(parents, hist)
+
+    def chain(self, table: str, snapshot_id: int) -> list[int]:
+        """``snapshot_id`` and its retained ancestors, nearest first."""
+        parents, _ = self._log_rows(table)
+        return chain_of(parents, snapshot_id)
 
     # -- reads ---------------------------------------------------------------------------------
 
     def read_at(self, table: str, snapshot_id: int) -> DataFrame:
-        """Rows of ``table`` at ``snapshot_id``, one per copy."""
+        """Rows of ``table`` at ``snapshot_id``, one per copy.
+
+        Only the change partitions of the snapshot's ancestry are read.
+        """
         schema = self.schema(table)
-        targets = self.spark.createDataFrame([(table, snapshot_id)], "table_name string, snapshot_id long")
-        return V.rows_at(targets, self.snapshots(), self.changes(table, schema), schema.fieldNames()).select(
-            *schema.fieldNames()
-        )
+        ids = self.chain(table, snapshot_id)
+        applied = self.changes(table, schema).where(F.col("_commit_snapshot_id").isin(ids))
+        return V.resolve_changes(applied, [], schema.fieldNames())
 
     def read(self, table: str) -> DataFrame:
         """Current rows of ``table``."""
@@ -280,12 +327,11 @@ class VersionStore:
 
         A rollback adds a history row and no snapshot; later snapshots stay readable.
         """
-        current = self.current_snapshot(table)
+        parents, hist = self._log_rows(table)
+        current = current_from_history(parents, hist)
         if current is None:
             raise ValueError(f"table {table!r} has no snapshot")
-        targets = self.spark.createDataFrame([(table, current)], "table_name string, snapshot_id long")
-        chain = V.ancestry(targets, self.snapshots()).where(F.col("ancestor_id") == F.lit(snapshot_id))
-        if chain.isEmpty():
+        if snapshot_id not in chain_of(parents, current):
             raise ValueError(f"snapshot {snapshot_id} is not an ancestor of the current state of {table!r}")
         self._rows("history_log", HISTORY_LOG, [(table, self.clock(), snapshot_id)])
 

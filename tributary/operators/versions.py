@@ -97,28 +97,34 @@ def _replicate(df: DataFrame, copies: str) -> DataFrame:
     )
 
 
-def rows_at(targets: DataFrame, snapshots: DataFrame, changes: DataFrame, data_cols: Sequence[str]) -> DataFrame:
-    """The rows of each target snapshot: ``table_name, snapshot_id`` and ``data_cols``, one per copy.
+def resolve_changes(applied: DataFrame, keys: Sequence[str], data_cols: Sequence[str]) -> DataFrame:
+    """Collapse signed change rows into the rows they leave, one per copy, per ``keys`` group.
 
     Rows are equal when all data columns are equal, nulls included. Inserted rows that
-    no delete along the chain can cancel pass straight through; only rows whose hash
-    also appears among the chain's deletes are counted exactly, so an update touching
+    no delete of their group can cancel pass straight through; only rows whose hash
+    also appears among the group's deletes are counted exactly, so an update touching
     few rows costs a small aggregation, not a shuffle of the whole table.
     """
-    chain = ancestry(targets, snapshots).select("table_name", "snapshot_id", F.col("ancestor_id").alias("_commit_snapshot_id"))
     cols = list(data_cols)
-    row_hash = F.xxhash64(*[F.col(c) for c in cols]).alias("_h")
-    applied = changes.select("table_name", "_commit_snapshot_id", "_change_type", *cols).join(
-        chain, ["table_name", "_commit_snapshot_id"]
-    ).withColumn("_h", row_hash)
-    key = ["table_name", "snapshot_id", "_h"]
-    adds = applied.where(F.col("_change_type") != F.lit(DELETE))
-    dels = applied.where(F.col("_change_type") == F.lit(DELETE))
+    keys = list(keys)
+    hashed = applied.withColumn("_h", F.xxhash64(*[F.col(c) for c in cols]))
+    key = [*keys, "_h"]
+    adds = hashed.where(F.col("_change_type") != F.lit(DELETE))
+    dels = hashed.where(F.col("_change_type") == F.lit(DELETE))
     del_keys = dels.select(*key).distinct()
-    untouched = adds.join(del_keys, key, "left_anti").select("table_name", "snapshot_id", *cols)
+    untouched = adds.join(del_keys, key, "left_anti").select(*keys, *cols)
     touched = adds.join(del_keys, key, "left_semi").unionByName(dels)
-    counted = touched.groupBy("table_name", "snapshot_id", *cols).agg(F.sum(_signed(touched)).alias("_copies"))
-    return untouched.unionByName(_replicate(counted, "_copies").select("table_name", "snapshot_id", *cols))
+    counted = touched.groupBy(*keys, *cols).agg(F.sum(_signed(touched)).alias("_copies"))
+    return untouched.unionByName(_replicate(counted, "_copies").select(*keys, *cols))
+
+
+def rows_at(targets: DataFrame, snapshots: DataFrame, changes: DataFrame, data_cols: Sequence[str]) -> DataFrame:
+    """The rows of each target snapshot: ``table_name, snapshot_id`` and ``data_cols``, one per copy."""
+    chain = ancestry(targets, snapshots).select("table_name", "snapshot_id", F.col("ancestor_id").alias("_commit_snapshot_id"))
+    applied = changes.select("table_name", "_commit_snapshot_id", "_change_type", *data_cols).join(
+        chain, ["table_name", "_commit_snapshot_id"]
+    )
+    return resolve_changes(applied, ["table_name", "snapshot_id"], data_cols)
 
 
 def net_changes(changes: DataFrame) -> DataFrame:

@@ -52,7 +52,8 @@ class EventSpec:
     ``payload`` is the schema the JSON is decoded under; ``converters`` turn payload
     text into the table's types after decoding (for instance date text into dates).
     ``time_field`` names a payload field holding event time; without one the
-    envelope's ``timestamp`` is the event time.
+    envelope's ``timestamp`` is the event time. ``renames`` gives payload fields a
+    table name, needed when a field shares its name with an hour partition column.
     """
 
     name: str
@@ -62,6 +63,7 @@ class EventSpec:
     table: str | None = None
     time_field: str | None = None
     converters: dict[str, Callable[[Column], Column]] = field(default_factory=dict)
+    renames: dict[str, str] = field(default_factory=dict)
 
     @property
     def table_name(self) -> str:
@@ -69,7 +71,8 @@ class EventSpec:
 
     @property
     def columns(self) -> list[str]:
-        return [f.name for f in self.payload.fields]
+        """Table column names of the payload fields, after renames."""
+        return [self.renames.get(f.name, f.name) for f in self.payload.fields]
 
 
 def _review_payload() -> T.StructType:
@@ -86,6 +89,7 @@ EVENTS: dict[str, EventSpec] = {
         "reviews",
         _review_payload(),
         converters={"review_date": parse_date},
+        renames={"year": "review_year"},
     ),
 }
 

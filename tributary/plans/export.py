@@ -215,3 +215,17 @@ def incremental_topic_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
         ingest_increment(spark, topic_source(data_dir), EVENTS["person"], table_path, offsets_path)
     return spark.read.parquet(table_path).select(*PERSON_SCHEMA.fieldNames(), *BRONZE_ORDER)
 
+
+
+# Reference SQL (DuckDB, tables as views under their names) ------------------------------
+
+PERSON_CHECKPOINT_SQL = """
+SELECT 'person' AS tablename, (SELECT dtintegration FROM export_checkpoints WHERE tablename = 'person') AS dtintegration
+"""
+
+CHECKPOINT_STATUS_SQL = """
+SELECT tablename, count(*) AS entries,
+       CASE WHEN count(*) = 1 THEN min(dtintegration) END AS dtintegration,
+       CASE WHEN count(*) > 1 THEN 'ambiguous' WHEN min(dtintegration) IS NULL THEN 'null_time' ELSE 'ok' END AS status
+FROM export_checkpoints GROUP BY tablename
+"""

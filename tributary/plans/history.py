@@ -152,3 +152,120 @@ def expire_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     store.clock = lambda: EXPIRY_RUN_TIME
     retained = store.expire(timedelta(hours=24), store_schema(store))
     return retained.select("table_name", "snapshot_id", "committed_at", "operation")
+
+
+# Reference SQL (DuckDB, tables as views under their names) ------------------------------
+
+_CURRENT_SQL = """
+latest AS (SELECT table_name, max(made_current_at) AS t FROM history_log {where} GROUP BY table_name),
+tied AS (SELECT DISTINCT h.table_name, h.snapshot_id, h.made_current_at FROM history_log h
+         JOIN latest l ON h.table_name = l.table_name AND h.made_current_at = l.t),
+cur AS (SELECT * FROM tied x WHERE NOT EXISTS (
+          SELECT 1 FROM tied y JOIN snapshot_log s ON s.table_name = y.table_name AND s.snapshot_id = y.snapshot_id
+          WHERE y.table_name = x.table_name AND s.parent_id = x.snapshot_id))
+"""
+CURRENT_SQL = _CURRENT_SQL.format(where="")
+
+_CHAIN_SQL = """
+chain(table_name, snapshot_id, ancestor_id, depth) AS (
+  SELECT table_name, snapshot_id, snapshot_id, 0 FROM {start}
+  UNION ALL
+  SELECT c.table_name, c.snapshot_id, p.snapshot_id, c.depth + 1
+  FROM chain c
+  JOIN snapshot_log s ON s.table_name = c.table_name AND s.snapshot_id = c.ancestor_id
+  JOIN snapshot_log p ON p.table_name = s.table_name AND p.snapshot_id = s.parent_id)
+"""
+
+_DATA_SQL = ", ".join(DATA_COLUMNS)
+
+
+def _rows_at_sql(start: str, keep_snapshot: bool = True, prefix: str = "") -> str:
+    snap = "snapshot_id, " if keep_snapshot else ""
+    return f"""
+WITH RECURSIVE {prefix}{_CHAIN_SQL.format(start=start)},
+counted AS (
+  SELECT ch.table_name, ch.snapshot_id, {", ".join("c." + c for c in DATA_COLUMNS)},
+         sum(CASE WHEN c._change_type = 'DELETE' THEN -1 ELSE 1 END) AS copies
+  FROM chain ch JOIN review_changelog c
+    ON c.table_name = ch.table_name AND c._commit_snapshot_id = ch.ancestor_id
+  GROUP BY ALL)
+SELECT table_name, {snap}{_DATA_SQL} FROM counted, range(CAST(copies AS BIGINT)) WHERE copies > 0
+"""
+
+
+LABELLED_HISTORY_SQL = """
+SELECT h.table_name, h.made_current_at, h.snapshot_id, s.operation
+FROM history_log h JOIN snapshot_log s ON h.table_name = s.table_name AND h.snapshot_id = s.snapshot_id
+"""
+
+NUMBERED_HISTORY_SQL = f"""
+SELECT table_name,
+       CAST(row_number() OVER (PARTITION BY table_name ORDER BY made_current_at DESC, snapshot_id DESC) AS INTEGER) AS position,
+       made_current_at, snapshot_id, operation
+FROM ({LABELLED_HISTORY_SQL})
+"""
+
+SNAPSHOT_LIST_SQL = "SELECT table_name, committed_at, snapshot_id, parent_id, operation FROM snapshot_log"
+
+CURRENT_SNAPSHOTS_SQL = f"""
+WITH {CURRENT_SQL}
+SELECT c.table_name, c.snapshot_id, c.made_current_at, s.operation
+FROM cur c LEFT JOIN snapshot_log s ON s.table_name = c.table_name AND s.snapshot_id = c.snapshot_id
+"""
+
+CURRENT_ANCESTRY_SQL = f"""
+WITH RECURSIVE {CURRENT_SQL}, {_CHAIN_SQL.format(start="(SELECT table_name, snapshot_id FROM cur)")}
+SELECT table_name, ancestor_id AS snapshot_id, CAST(depth AS INTEGER) AS depth FROM chain
+"""
+
+HISTORY_WITH_ANCESTRY_SQL = f"""
+WITH RECURSIVE {CURRENT_SQL}, {_CHAIN_SQL.format(start="(SELECT table_name, snapshot_id FROM cur)")}
+SELECT h.table_name, h.made_current_at, h.snapshot_id, s.parent_id,
+       EXISTS (SELECT 1 FROM chain c WHERE c.table_name = h.table_name AND c.ancestor_id = h.snapshot_id)
+         AS is_current_ancestor
+FROM history_log h LEFT JOIN snapshot_log s ON s.table_name = h.table_name AND s.snapshot_id = h.snapshot_id
+"""
+
+ROWS_AT_EVERY_SNAPSHOT_SQL = _rows_at_sql("(SELECT table_name, snapshot_id FROM snapshot_log)")
+
+CURRENT_ROWS_SQL = _rows_at_sql("(SELECT table_name, snapshot_id FROM cur)", keep_snapshot=False, prefix=CURRENT_SQL + ",")
+
+ROWS_AS_OF_TIME_SQL = _rows_at_sql(
+    "(SELECT table_name, snapshot_id FROM cur)",
+    prefix=_CURRENT_SQL.format(where="WHERE made_current_at <= TIMESTAMPTZ '2024-03-15 00:00:00+00'") + ",",
+)
+
+FIRST_SNAPSHOT_ROWS_SQL = _rows_at_sql(
+    "(SELECT table_name, snapshot_id FROM snapshot_log WHERE parent_id IS NULL)", keep_snapshot=False
+)
+
+SNAPSHOT_ROW_COUNTS_SQL = f"""
+WITH RECURSIVE {_CHAIN_SQL.format(start="snapshot_log")},
+net AS (SELECT table_name, _commit_snapshot_id,
+               sum(CASE WHEN _change_type = 'DELETE' THEN -1 ELSE 1 END) AS n
+        FROM review_changelog GROUP BY ALL)
+SELECT s.table_name, s.snapshot_id, s.operation,
+       CAST(coalesce((SELECT sum(n) FROM chain c JOIN net ON net.table_name = c.table_name
+                      AND net._commit_snapshot_id = c.ancestor_id
+                      WHERE c.table_name = s.table_name AND c.snapshot_id = s.snapshot_id), 0) AS BIGINT) AS row_count
+FROM snapshot_log s
+"""
+
+FIRST_TO_CURRENT_DIFF_SQL = f"""
+WITH first_rows AS ({FIRST_SNAPSHOT_ROWS_SQL}),
+now_rows AS ({CURRENT_ROWS_SQL}),
+net AS (
+  SELECT table_name, {_DATA_SQL}, sum(side) AS n FROM (
+    SELECT *, -1 AS side FROM first_rows UNION ALL SELECT *, 1 AS side FROM now_rows)
+  GROUP BY ALL HAVING sum(side) <> 0)
+SELECT table_name, CASE WHEN n > 0 THEN 'add' ELSE 'remove' END AS change, {_DATA_SQL},
+       CAST(abs(n) AS BIGINT) AS copies
+FROM net
+"""
+
+RETAINED_SNAPSHOTS_SQL = f"""
+WITH {CURRENT_SQL}
+SELECT s.table_name, s.snapshot_id, s.committed_at, s.operation FROM snapshot_log s
+WHERE s.committed_at >= TIMESTAMPTZ '2024-03-19 00:00:00+00'
+   OR EXISTS (SELECT 1 FROM cur c WHERE c.table_name = s.table_name AND c.snapshot_id = s.snapshot_id)
+"""

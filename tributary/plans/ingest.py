@@ -28,6 +28,8 @@ def decode_event(messages: DataFrame, spec: EventSpec, keep: list[str] | None =
     records = decode(text, spec.payload, "value_text", keep=keep, position=position)
     if spec.converters:
         records = records.withColumns({c: fn(F.col(c)) for c, fn in spec.converters.items()})
+    if spec.renames:
+        records = records.withColumnsRenamed(spec.renames)
     return records
 
 
@@ -183,3 +185,15 @@ def person_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
         matched_condition=F.col("s.timestamp") >= F.col("t.timestamp"),
     )
     return spark.table(table)
+
+
+# Reference SQL (DuckDB, tables as views under their names) ------------------------------
+
+MESSAGE_TIME_PARTS_SQL = """
+SELECT topic, "partition", "offset",
+       CAST(year("timestamp" AT TIME ZONE 'UTC') AS INTEGER) AS year,
+       CAST(month("timestamp" AT TIME ZONE 'UTC') AS INTEGER) AS month,
+       CAST(day("timestamp" AT TIME ZONE 'UTC') AS INTEGER) AS day,
+       CAST(hour("timestamp" AT TIME ZONE 'UTC') AS INTEGER) AS hour
+FROM topic_messages
+"""

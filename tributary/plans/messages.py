@@ -164,3 +164,39 @@ def table_replace_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     day.write.parquet(day_path)
     replace_partitioned_table(spark.read.parquet(day_path), table)
     return spark.table(table).select(*PERSON_SCHEMA.fieldNames(), *BRONZE_ORDER)
+
+
+# Reference SQL (DuckDB, tables as views under their names) ------------------------------
+
+PERSON_TOPIC_SQL = """
+SELECT "key", "value", topic, "partition", "offset", "timestamp", timestampType
+FROM topic_messages WHERE topic = 'person'
+"""
+
+MESSAGES_IN_RANGE_SQL = """
+SELECT topic, "partition", "offset", "timestamp" FROM topic_messages
+WHERE "timestamp" BETWEEN TIMESTAMPTZ '2024-03-10 00:00:00+00' AND TIMESTAMPTZ '2024-03-12 00:00:00+00'
+"""
+
+DISTINCT_POSITIONS_SQL = """
+SELECT DISTINCT ON (topic, "partition", "offset")
+       topic, "partition", "offset", "key", "value", "timestamp", timestampType
+FROM topic_messages
+"""
+
+LATE_MESSAGES_SQL = """
+WITH m AS (SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM topic_messages),
+w AS (SELECT *, max("timestamp") OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+                                        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev
+      FROM m)
+SELECT topic, "partition", "offset", "timestamp",
+       CAST(epoch_us(prev) - epoch_us("timestamp") AS DOUBLE) / 1e6 AS lateness_seconds
+FROM w WHERE "timestamp" < prev
+"""
+
+PARTITION_GAPS_SQL = """
+WITH m AS (SELECT DISTINCT topic, "partition", "offset" FROM topic_messages WHERE topic = 'person')
+SELECT topic, "partition", min("offset") AS first_offset, max("offset") AS last_offset,
+       count(*) AS messages, max("offset") - min("offset") + 1 - count(*) AS lost_offsets
+FROM m GROUP BY topic, "partition"
+"""

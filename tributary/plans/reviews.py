@@ -251,3 +251,105 @@ def topic_batch_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     published = spark.read.parquet(sink.path)
     return published.select("topic", "key", F.col("value").cast("string").alias("value"))
 
+
+
+# Reference SQL (DuckDB, tables as views under their names) ------------------------------
+
+ISO_DATE_SQL = (
+    "CASE WHEN regexp_full_match(review_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') "
+    "THEN CAST(try_strptime(review_date, '%Y-%m-%d') AS DATE) END"
+)
+REVIEW_COLUMNS_SQL = ", ".join(REVIEW_COLUMNS)
+STAGED_COLUMNS_SQL = REVIEW_COLUMNS_SQL.replace("review_date,", f"{ISO_DATE_SQL} AS review_date,")
+
+REVIEW_HEADLINES_SQL = "SELECT customer_id, review_id, star_rating, review_headline AS headline FROM product_reviews"
+
+VERIFIED_CAMERA_REVIEWS_SQL = """
+SELECT customer_id, review_id, star_rating, review_headline FROM product_reviews
+WHERE product_category = 'Camera' AND verified_purchase = 'Y'
+"""
+
+CATEGORY_COUNT_AVG_SQL = """
+SELECT count(*) AS comment_count, avg(star_rating) AS avg_star, product_category
+FROM product_reviews GROUP BY product_category
+"""
+
+CATEGORY_STATS_NUMBERED_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY product_category, avg_star) AS INTEGER) AS position,
+       comment_count, avg_star, product_category
+FROM (SELECT count(*) AS comment_count, avg(star_rating) AS avg_star, product_category
+      FROM product_reviews GROUP BY product_category)
+"""
+
+PARSED_STAGING_DATES_SQL = f"""
+SELECT review_id, review_date AS review_date_text, {ISO_DATE_SQL} AS review_date FROM review_staging
+"""
+
+STAGED_REVIEWS_SQL = f"SELECT {STAGED_COLUMNS_SQL} FROM review_staging"
+
+UNREADABLE_STAGING_DATES_SQL = f"""
+SELECT review_id, review_date AS review_date_text FROM review_staging WHERE ({ISO_DATE_SQL}) IS NULL
+"""
+
+ALL_REVIEWS_SQL = f"SELECT {REVIEW_COLUMNS_SQL} FROM product_reviews"
+
+BULK_CATEGORY_REVIEWS_SQL = f"""
+SELECT {REVIEW_COLUMNS_SQL} FROM product_reviews
+WHERE product_category IN ('Apparel', 'Camera', 'PC', 'Software', 'Video')
+"""
+
+SCANNED_CATEGORY_REVIEWS_SQL = f"""
+SELECT {REVIEW_COLUMNS_SQL} FROM product_reviews WHERE product_category IN ('Camera', 'PC', 'Video')
+"""
+
+REVIEWS_WITH_STAGED_SQL = f"""
+SELECT {REVIEW_COLUMNS_SQL} FROM product_reviews
+UNION ALL
+SELECT {STAGED_COLUMNS_SQL} FROM review_staging
+"""
+
+UPDATED_REVIEWS_SQL = f"""
+SELECT {REVIEW_COLUMNS_SQL.replace(
+    "star_rating,", f"CASE WHEN product_id = '{UPDATE_PRODUCT}' AND star_rating = 3 THEN 5 ELSE star_rating END AS star_rating,"
+).replace(
+    "review_headline,",
+    f"CASE WHEN product_id = '{UPDATE_PRODUCT}' AND star_rating = 3 THEN 'very good' ELSE review_headline END AS review_headline,",
+)}
+FROM product_reviews
+"""
+
+UPSERTED_REVIEWS_SQL = f"""
+WITH src AS (SELECT DISTINCT {STAGED_COLUMNS_SQL} FROM review_staging)
+SELECT {", ".join(f"CASE WHEN s.review_id IS NULL THEN t.{c} ELSE s.{c} END AS {c}" for c in REVIEW_COLUMNS)}
+FROM product_reviews t LEFT JOIN src s ON t.review_id = s.review_id
+UNION ALL
+SELECT {", ".join(f"s.{c}" for c in REVIEW_COLUMNS)} FROM src s
+WHERE s.review_id IS NULL OR s.review_id NOT IN (SELECT review_id FROM product_reviews WHERE review_id IS NOT NULL)
+"""
+
+EDITED_REVIEWS_SQL = f"""
+WITH req AS (
+  SELECT DISTINCT request_id, customer_id, review_id, star_rating, review_headline, requested_at,
+         TRY_CAST(customer_id AS BIGINT) AS cust
+  FROM review_edits),
+ordered AS (
+  SELECT review_id, cust, star_rating, review_headline,
+         row_number() OVER (PARTITION BY review_id, cust ORDER BY requested_at ASC NULLS FIRST, request_id) AS k
+  FROM req),
+eff AS (
+  SELECT review_id, cust,
+         arg_max(star_rating, k) FILTER (WHERE star_rating IS NOT NULL) AS new_rating,
+         arg_max(review_headline, k) FILTER (WHERE review_headline IS NOT NULL) AS new_headline
+  FROM ordered GROUP BY review_id, cust)
+SELECT {", ".join(
+    "coalesce(e.new_rating, t.star_rating) AS star_rating" if c == "star_rating"
+    else "coalesce(e.new_headline, t.review_headline) AS review_headline" if c == "review_headline"
+    else f"t.{c}"
+    for c in REVIEW_COLUMNS
+)}
+FROM product_reviews t LEFT JOIN eff e ON t.review_id = e.review_id AND t.customer_id = e.cust
+"""
+
+DISTINCT_REVIEWERS_SQL = """
+SELECT product_category, count(DISTINCT customer_id) AS reviewers FROM product_reviews GROUP BY product_category
+"""
