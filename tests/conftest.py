@@ -39,6 +39,7 @@ def spark():
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tributary-tests-"))
+        .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="tributary-warehouse-"))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tributary.functions.dates import parse_date
 from tributary.functions.json import encode_row
+from tributary.operators.ratings import load_rating_model, predict_ratings, train_rating_model
 from tributary.operators.relational import group_count_avg, project, where_equal, with_position
 from tributary.operators.tables import create_table, create_table_as, insert_by_position
 from tributary.operators.versioned import VersionStore
@@ -243,6 +244,14 @@ def json_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     return _reviews(spark, data_dir).select("review_id", encode_row(REVIEW_COLUMNS).alias("value"))
 
 
+def review_rating_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn ratings from review text, keep the model, and predict each staged review's rating."""
+    model_path = fresh_path(spark, "rating-model")
+    train_rating_model(_reviews(spark, data_dir), model_path)
+    staged = read_table(spark, data_dir, "review_staging").dropDuplicates(["review_id"])
+    return predict_ratings(load_rating_model(model_path), staged)
+
+
 def topic_batch_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every review as one keyless JSON message and read the topic back."""
     sink = TopicSource("parquet", fresh_path(spark, "topic"))
