@@ -52,17 +52,20 @@ def merge_frames(
     columns: Sequence[str],
     update: Mapping[str, Column] | None = None,
     matched_condition: Column | None = None,
-) -> tuple[DataFrame, DataFrame, DataFrame]:
+) -> tuple[DataFrame, DataFrame, DataFrame | None, DataFrame]:
     """Row sets of ``MERGE INTO target USING source ON equal keys``.
 
-    Returns ``(matched_before, matched_after, inserted)``: the matched target rows, the
+    Returns ``(matched_before, matched_after, inserted, cached)``: the matched target rows, the
     same rows after ``update`` (default: every column from the source, by name), and the
-    source rows that match no target row (None when the source lacks target columns). Expressions refer to ``t.<col>`` and ``s.<col>``.
-    Null keys never match. Each matched target copy changes; two source rows for
-    one key is an error.
-
-    Matching is an inner join and insertion an anti join, so only matched and new rows
-    are shuffled together; unmatched target rows are never rewritten.
+    source rows that match no target row (None when the source lacks target columns).
+    Expressions refer to ``t.<col>`` and ``s.<col>``. Null keys never match. Each matched
+    target copy changes; two source rows for one key is an error.
+
+    The target is read once, in an inner join with the source, which adaptive execution
+    broadcasts when the source is small; the keys that matched then decide which source
+    rows are new, so unmatched target rows are neither shuffled nor rewritten. The
+    matched rows are cached because both the before and after images come from them;
+    ``cached`` is that frame, to unpersist once the result is written.
     """
     check_unique_keys(source, on)
     t = target.alias("t")
@@ -76,16 +79,23 @@ def merge_frames(
         joined = joined.where(matched_condition.eqNullSafe(F.lit(True)))
     update = update or {c: F.col(f"s.{c}") for c in columns}
     schema = target.schema
-    matched_before = joined.select(*[F.col(f"t.{c}").alias(c) for c in columns])
-    matched_after = joined.select(
-        *[(update[c].cast(schema[c].dataType) if c in update else F.col(f"t.{c}")).alias(c) for c in columns]
-    )
+    matched = joined.select(
+        *[F.col(f"t.{c}").alias(f"_before_{c}") for c in columns],
+        *[(update[c].cast(schema[c].dataType) if c in update else F.col(f"t.{c}")).alias(f"_after_{c}") for c in columns],
+        *[F.col(f"s.{k}").alias(f"_key_{k}") for k in on],
+    ).persist()
+    matched_before = matched.select(*[F.col(f"_before_{c}").alias(c) for c in columns])
+    matched_after = matched.select(*[F.col(f"_after_{c}").alias(c) for c in columns])
     inserted = None
     if set(columns) <= set(source.columns):
-        inserted = source.join(target.select(*on).distinct(), list(on), "left_anti").select(
+        if matched_condition is None:
+            hit_keys = matched.select(*[F.col(f"_key_{k}").alias(k) for k in on]).distinct()
+        else:
+            hit_keys = target.join(source.select(*on), list(on), "left_semi").select(*on).distinct()
+        inserted = source.join(hit_keys, list(on), "left_anti").select(
             *[F.col(c).cast(schema[c].dataType).alias(c) for c in columns]
         )
-    return matched_before, matched_after, inserted
+    return matched_before, matched_after, inserted, matched
 
 
 def merged_table(
@@ -182,5 +192,8 @@ def merge_into_table(
     matched_condition: Column | None = None,
 ) -> None:
     """``MERGE INTO`` for a plain catalog table, by rewriting it."""
-    merged = merged_table(spark.table(table), source, on, update, matched_condition)
-    rewrite_table(spark, merged, table)
+    source = source.persist()
+    try:
+        rewrite_table(spark, merged_table(spark.table(table), source, on, update, matched_condition), table)
+    finally:
+        source.unpersist()

@@ -64,6 +64,15 @@ PROPERTIES = T.StructType(
 )
 
 
+# Characters Spark escapes as %XX in partition directory names (besides control characters).
+PATH_SPECIAL = set('"#%\'*/:=?\\\x7f{[]^')
+
+
+def partition_value(value: str) -> str:
+    """A value as Spark writes it in a ``column=value`` directory name."""
+    return "".join(f"%{ord(c):02X}" if c in PATH_SPECIAL or ord(c) < 32 else c for c in value)
+
+
 def chain_of(parents: Mapping[int, int | None], snapshot_id: int) -> list[int]:
     """Follow parent links from ``snapshot_id`` while the parent is a retained snapshot."""
     out, seen = [snapshot_id], {snapshot_id}
@@ -119,18 +128,10 @@ class VersionStore:
         self._append(name, self.spark.createDataFrame(rows, schema))
 
     def initialize(self) -> VersionStore:
-        """Create the empty logs of a new store."""
-        for name, schema in [
-            ("snapshot_log", SNAPSHOT_LOG),
-            ("history_log", HISTORY_LOG),
-            ("expired_log", MARK_LOG),
-            ("rebased_log", MARK_LOG),
-            ("properties", PROPERTIES),
-        ]:
-            self.spark.createDataFrame([], schema).write.mode("append").parquet(self._path(name))
+        """Create the folders of a new store; every log is read with its schema, so empty folders read as empty logs."""
         jvm = self.spark.sparkContext._jvm
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        for name in ("changes", "bases"):
+        for name in ("snapshot_log", "history_log", "expired_log", "rebased_log", "properties", "changes", "bases"):
             path = jvm.org.apache.hadoop.fs.Path(self._path(name))
             path.getFileSystem(conf).mkdirs(path)
         return self
@@ -222,14 +223,61 @@ class VersionStore:
 
     # -- reads ---------------------------------------------------------------------------------
 
+    def _existing(self, paths: list[str]) -> list[str]:
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        out = []
+        for p in paths:
+            path = jvm.org.apache.hadoop.fs.Path(p)
+            if path.getFileSystem(conf).exists(path):
+                out.append(p)
+        return out
+
+    def changes_of(self, table: str, snapshot_ids: Sequence[int]) -> DataFrame:
+        """Change rows of the given snapshots of ``table``, read from their own folders only.
+
+        Reads are planned from the logs, like a table format's manifests: no listing of
+        the store's other snapshots. A rebased snapshot is read from its base rows.
+        """
+        schema = self.schema(table)
+        full = T.StructType(
+            [
+                T.StructField("table_name", T.StringType()),
+                T.StructField("_commit_snapshot_id", T.LongType()),
+                T.StructField("_change_type", T.StringType()),
+                *schema.fields,
+            ]
+        )
+        rebased = {
+            r.snapshot_id
+            for r in self._read("rebased_log", MARK_LOG).where(F.col("table_name") == F.lit(table)).collect()
+        }
+        part = f"table_name={partition_value(table)}"
+        delta_dirs = self._existing(
+            [f"{self._path('changes')}/{part}/_commit_snapshot_id={i}" for i in snapshot_ids if i not in rebased]
+        )
+        base_dirs = self._existing([f"{self._path('bases')}/{part}/_commit_snapshot_id={i}" for i in snapshot_ids if i in rebased])
+        parts = []
+        if delta_dirs:
+            parts.append(self.spark.read.schema(full).option("basePath", self._path("changes")).parquet(*delta_dirs))
+        if base_dirs:
+            base_schema = T.StructType([f for f in full.fields if f.name != "_change_type"])
+            bases = self.spark.read.schema(base_schema).option("basePath", self._path("bases")).parquet(*base_dirs)
+            parts.append(bases.withColumn("_change_type", F.lit(V.INSERT)).select(*full.fieldNames()))
+        if not parts:
+            return self.spark.createDataFrame([], full)
+        out = parts[0]
+        for other in parts[1:]:
+            out = out.unionByName(other)
+        return out
+
     def read_at(self, table: str, snapshot_id: int) -> DataFrame:
         """Rows of ``table`` at ``snapshot_id``, one per copy.
 
-        Only the change partitions of the snapshot's ancestry are read.
+        Only the change folders of the snapshot's ancestry are read.
         """
         schema = self.schema(table)
-        ids = self.chain(table, snapshot_id)
-        applied = self.changes(table, schema).where(F.col("_commit_snapshot_id").isin(ids))
+        applied = self.changes_of(table, self.chain(table, snapshot_id))
         return V.resolve_changes(applied, [], schema.fieldNames())
 
     def read(self, table: str) -> DataFrame:
@@ -297,10 +345,12 @@ class VersionStore:
 
     def update(self, table: str, where: Column, assignments: Mapping[str, Column]) -> int:
         """``UPDATE table SET col = expr, ... WHERE where``; only changed rows are written."""
-        current = self.read(table).persist()
-        changed = current.where(where.eqNullSafe(F.lit(True)))
+        changed = self.read(table).where(where.eqNullSafe(F.lit(True))).persist()
         after = assign_where(changed, F.lit(True), assignments)
-        return self.overwrite_rows(table, changed, after)
+        try:
+            return self.overwrite_rows(table, changed, after)
+        finally:
+            changed.unpersist()
 
     def merge(
         self,
@@ -309,18 +359,30 @@ class VersionStore:
         on: Sequence[str],
         update: Mapping[str, Column] | None = None,
         insert: bool = True,
+        matched_condition: Column | None = None,
     ) -> int:
         """``MERGE INTO`` on equal ``on`` keys: matched rows updated, new source rows inserted.
 
-        Only matched target rows (deleted and re-inserted) and inserted rows are written.
+        ``matched_condition`` limits which matched rows are updated. Only matched target
+        rows (deleted and re-inserted) and inserted rows are written.
         """
         schema = self.schema(table)
-        current = self.read(table).persist()
-        matched_before, matched_after, inserted = merge_frames(current, source, on, schema.fieldNames(), update)
-        if insert and inserted is None:
-            raise ValueError("the merge source lacks columns of the table, so it cannot insert rows")
-        after = matched_after.unionByName(inserted) if insert else matched_after
-        return self.overwrite_rows(table, matched_before, after)
+        # The source feeds the key check, the match and the insert; compute it once.
+        source = source.persist()
+        try:
+            current = self.read(table)
+            matched_before, matched_after, inserted, cached = merge_frames(
+                current, source, on, schema.fieldNames(), update, matched_condition
+            )
+            try:
+                if insert and inserted is None:
+                    raise ValueError("the merge source lacks columns of the table, so it cannot insert rows")
+                after = matched_after.unionByName(inserted) if insert else matched_after
+                return self.overwrite_rows(table, matched_before, after)
+            finally:
+                cached.unpersist()
+        finally:
+            source.unpersist()
 
     def rollback(self, table: str, snapshot_id: int) -> None:
         """Make an earlier snapshot current again; only an ancestor of the current one is accepted.

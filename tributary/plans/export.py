@@ -24,6 +24,7 @@ from tributary.operators.tables import merge_into_table
 from tributary.plans.events import EVENTS, PERSON_SCHEMA, EventSpec
 from tributary.plans.ingest import BRONZE_ORDER, bronze_records, ingest_event, topic_source
 from tributary.session import fresh_path, new_workspace, read_table
+from tributary.sources.files import distribute_for_write
 from tributary.sources.topics import TopicSource, read_topic, write_topic
 
 CHECKPOINT_SCHEMA = T.StructType(
@@ -99,53 +100,48 @@ def _run_id(starts: list[tuple]) -> str:
 def ingest_increment(spark: SparkSession, source: TopicSource, spec: EventSpec, table_path: str, offsets_path: str) -> str:
     """Append the event's messages after the stored offsets to the bronze dataset at ``table_path``.
 
-    Returns the run id. Only per-partition offset bounds reach the driver.
+    Returns the run id ("" when nothing is new). Only per-partition offset bounds reach
+    the driver; the read is limited to the planned ranges at the source.
     """
     offsets = spark.read.schema(OFFSETS_SCHEMA).parquet(offsets_path)
     done = offsets.where(F.col("status") == "done")
     planned = offsets.where(F.col("status") == "planned").join(done.select("run_id"), "run_id", "left_anti")
-    pending = planned.select("run_id").distinct().collect()
-    if len(pending) > 1:
+    pending = planned.select("run_id", "topic", "partition", "start_offset", "end_offset").collect()
+    if len({r.run_id for r in pending}) > 1:
         raise RuntimeError("several unfinished ingest runs; resolve them before ingesting")
     if pending:
         run_id = pending[0].run_id
-        ranges = planned.where(F.col("run_id") == run_id)
+        bounds = pending
     else:
         stored = done.groupBy("topic", "partition").agg(F.max("end_offset").alias("start_offset"))
         latest = read_topic(spark, source, spec.topic).groupBy("topic", "partition").agg(F.max("offset").alias("end_offset"))
-        ranges = (
+        bounds = (
             latest.join(stored, ["topic", "partition"], "left")
             .withColumn("start_offset", F.coalesce("start_offset", F.lit(-1).cast("long")))
             .where(F.col("end_offset") > F.col("start_offset"))
+            .select("topic", "partition", "start_offset", "end_offset")
+            .collect()
         )
-        bounds = ranges.select("topic", "partition", "start_offset", "end_offset").collect()
         if not bounds:
             return ""
         run_id = _run_id([(b.topic, b.partition, b.start_offset) for b in bounds])
-        ranges = spark.createDataFrame(
-            [(run_id, "planned", b.topic, b.partition, b.start_offset, b.end_offset) for b in bounds], OFFSETS_SCHEMA
-        )
-        ranges.coalesce(1).write.mode("append").parquet(offsets_path)
-        ranges = spark.read.schema(OFFSETS_SCHEMA).parquet(offsets_path).where(
-            (F.col("run_id") == run_id) & (F.col("status") == "planned")
-        )
-    already = (
+        plan = [(run_id, "planned", b.topic, b.partition, b.start_offset, b.end_offset) for b in bounds]
+        spark.createDataFrame(plan, OFFSETS_SCHEMA).coalesce(1).write.mode("append").parquet(offsets_path)
+    already = _has_data(spark, table_path) and (
         spark.read.parquet(table_path).where(F.col("_run") == F.lit(run_id)).limit(1).count() > 0
-        if _has_data(spark, table_path)
-        else False
     )
     if not already:
-        msgs = read_topic(spark, source, spec.topic).join(
-            F.broadcast(ranges.select("topic", "partition", "start_offset", "end_offset")), ["topic", "partition"]
-        ).where((F.col("offset") > F.col("start_offset")) & (F.col("offset") <= F.col("end_offset")))
+        ranges = {b.partition: (b.start_offset, b.end_offset) for b in bounds}
+        msgs = read_topic(spark, source, spec.topic, ranges)
         records = bronze_records(msgs, spec).withColumn("_run", F.lit(run_id))
         (
-            records.hint("rebalance", *PART_COLUMNS)
+            distribute_for_write(records, PART_COLUMNS)
             .write.mode("append")
             .partitionBy(*PART_COLUMNS)
             .parquet(table_path)
         )
-    ranges.withColumn("status", F.lit("done")).coalesce(1).write.mode("append").parquet(offsets_path)
+    marks = [(run_id, "done", b.topic, b.partition, b.start_offset, b.end_offset) for b in bounds]
+    spark.createDataFrame(marks, OFFSETS_SCHEMA).coalesce(1).write.mode("append").parquet(offsets_path)
     return run_id
 
 

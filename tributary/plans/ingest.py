@@ -16,6 +16,7 @@ from tributary.functions.json import decode, payload_text
 from tributary.functions.time import PART_COLUMNS, utc_parts, with_load_time_parts
 from tributary.plans.events import EVENTS, PERSON_SCHEMA, EventSpec, event_spec
 from tributary.session import Workspace, new_workspace, table_path
+from tributary.sources.files import distribute_for_write
 from tributary.sources.topics import TopicSource, read_topic
 
 BRONZE_ORDER = ["timestamp", *PART_COLUMNS]
@@ -55,7 +56,7 @@ def replace_partitioned_table(df: DataFrame, table: str, partition_by: list[str]
     overwrites, which would keep the partitions this write does not touch.
     """
     (
-        df.hint("rebalance", *partition_by)
+        distribute_for_write(df, partition_by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy(*partition_by)
@@ -163,28 +164,32 @@ def load_time_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_load_time_parts(records, LOAD_RUN_TIME).select(*PERSON_SCHEMA.fieldNames(), *PART_COLUMNS)
 
 
+def upsert_latest(store, table: str, latest: DataFrame) -> int:
+    """Upsert latest records keyed by ID; a stored record newer than the incoming one stays."""
+    return store.merge(
+        table,
+        latest,
+        ["ID"],
+        update={c: F.col(f"s.{c}") for c in ["Nome", "Sexo", "timestamp"]},
+        matched_condition=F.col("s.timestamp") >= F.col("t.timestamp"),
+    )
+
+
 def person_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Latest record per person id, upserted into a person table keyed by ID."""
-    from tributary.operators.tables import merge_into_table
+    """Latest record per person id, upserted into a versioned person table keyed by ID."""
+    from tributary.operators.versioned import VersionStore
+    from tributary.session import fresh_path
 
     msgs = read_topic(spark, topic_source(data_dir), "person")
     records = decode_event(msgs, EVENTS["person"], keep=["timestamp", "partition", "offset"], position="_element")
     latest = latest_per_key(
         records, "ID", ["timestamp", "partition", "offset", "_element"], ["Nome", "Sexo", "timestamp"]
-    )
-    ws = new_workspace(spark, "silver")
-    table = ws.table("person")
+    ).select("ID", "Nome", "Sexo", "timestamp")
     schema = T.StructType([*PERSON_SCHEMA.fields, T.StructField("timestamp", T.TimestampType())])
-    spark.createDataFrame([], schema).write.format("parquet").saveAsTable(table)
-    merge_into_table(
-        spark,
-        table,
-        latest.select("ID", "Nome", "Sexo", "timestamp"),
-        on=["ID"],
-        update={c: F.col(f"s.{c}") for c in ["Nome", "Sexo", "timestamp"]},
-        matched_condition=F.col("s.timestamp") >= F.col("t.timestamp"),
-    )
-    return spark.table(table)
+    store = VersionStore(spark, fresh_path(spark, "silver")).initialize()
+    store.create("person", spark.createDataFrame([], schema))
+    upsert_latest(store, "person", latest)
+    return store.read("person")
 
 
 # Reference SQL (DuckDB, tables as views under their names) ------------------------------

@@ -33,13 +33,42 @@ def read_partitions(
     return reader.parquet(*dirs)
 
 
-def write_partitioned(df: DataFrame, path: str, columns: Sequence[str], mode: str = "overwrite") -> None:
-    """Write one directory per value of ``columns``.
+SMALL_WRITE_PARTITIONS = 4
+
+
+def estimated_bytes(df: DataFrame) -> int | None:
+    """Catalyst's size estimate of ``df``'s optimized plan, or None when unavailable."""
+    try:
+        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    except Exception:
+        return None
+
 
-    The rebalance hint asks adaptive execution for evenly sized tasks per partition
-    value, splitting a value that holds a large share of the rows.
+def distribute_for_write(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Group rows by the partition columns ahead of a partitioned write.
+
+    Large inputs get the rebalance hint: adaptive execution then sizes tasks from the
+    real shuffle data and splits a partition value that holds a large share of the rows
+    (a hot hour) over several tasks. Adaptive execution would also merge a small input
+    into a single task that creates every partition's file one after another, so an
+    input estimated below ``SMALL_WRITE_PARTITIONS`` advisory-sized partitions is instead
+    hashed over the cluster's cores: whatever its skew, no task can then receive more
+    than that bound, however large the cluster.
     """
-    df.hint("rebalance", *columns).write.mode(mode).partitionBy(*columns).parquet(path)
+    spark = df.sparkSession
+    parallelism = spark.sparkContext.defaultParallelism
+    advisory = spark.sparkContext._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(
+        spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64m")
+    )
+    size = estimated_bytes(df)
+    if size is not None and size <= advisory * SMALL_WRITE_PARTITIONS:
+        return df.repartition(parallelism, *columns)
+    return df.hint("rebalance", *columns)
+
+
+def write_partitioned(df: DataFrame, path: str, columns: Sequence[str], mode: str = "overwrite") -> None:
+    """Write one directory per value of ``columns``, distributed by ``distribute_for_write``."""
+    distribute_for_write(df, columns).write.mode(mode).partitionBy(*columns).parquet(path)
 
 
 def rows_source(spark: SparkSession, rows: Sequence[Sequence | dict], schema: T.StructType | str) -> DataFrame:

@@ -7,6 +7,8 @@ role without a broker, which is how the tests and local runs use it.
 
 from __future__ import annotations
 
+import json
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,30 +43,44 @@ class TopicSource:
     options: dict[str, str] = field(default_factory=dict)
 
 
-def read_topic(spark: SparkSession, source: TopicSource, topic: str) -> DataFrame:
+def read_topic(
+    spark: SparkSession,
+    source: TopicSource,
+    topic: str,
+    ranges: Mapping[int, tuple[int, int]] | None = None,
+) -> DataFrame:
     """Every retained message of ``topic`` up to the latest offset, as a bounded batch.
 
-    Lost offsets (deleted by retention while reading) are skipped rather than failing
-    the job, as ``failOnDataLoss=false`` does for Kafka.
+    ``ranges`` limits the read to offsets ``start < offset <= end`` per partition (other
+    partitions are not read). Kafka receives them as starting and ending offsets; a
+    captured log gets the overall bounds as pushed-down filters, which skip row groups,
+    and the exact per-partition bounds on top. Lost offsets (deleted by retention while
+    reading) are skipped rather than failing the job, as ``failOnDataLoss=false`` does.
     """
     if source.format == "kafka":
-        return (
-            spark.read.format("kafka")
-            .option("subscribe", topic)
-            .option("startingOffsets", "earliest")
-            .option("endingOffsets", "latest")
-            .option("failOnDataLoss", "false")
-            .options(**source.options)
-            .load()
-            .select(*ENVELOPE_COLUMNS)
-        )
-    return (
+        reader = spark.read.format("kafka").option("subscribe", topic).option("failOnDataLoss", "false")
+        if ranges:
+            start = {topic: {str(p): lo + 1 for p, (lo, _) in ranges.items()}}
+            end = {topic: {str(p): hi + 1 for p, (_, hi) in ranges.items()}}
+            reader = reader.option("startingOffsets", json.dumps(start)).option("endingOffsets", json.dumps(end))
+        else:
+            reader = reader.option("startingOffsets", "earliest").option("endingOffsets", "latest")
+        return reader.options(**source.options).load().select(*ENVELOPE_COLUMNS)
+    msgs = (
         spark.read.schema(ENVELOPE)
         .options(**source.options)
         .format(source.format)
         .load(source.path)
         .where(F.col("topic") == F.lit(topic))
     )
+    if not ranges:
+        return msgs
+    lo = min(r[0] for r in ranges.values())
+    hi = max(r[1] for r in ranges.values())
+    exact = F.lit(False)
+    for p, (start, end) in ranges.items():
+        exact = exact | ((F.col("partition") == F.lit(p)) & (F.col("offset") > F.lit(start)) & (F.col("offset") <= F.lit(end)))
+    return msgs.where((F.col("offset") > F.lit(lo)) & (F.col("offset") <= F.lit(hi))).where(exact)
 
 
 def read_topic_stream(

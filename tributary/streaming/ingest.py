@@ -35,9 +35,11 @@ def start_event_stream(
     """
     spec = event_spec(event)
     messages = read_topic_stream(spark, source, [spec.topic], max_files_per_trigger)
+    # Each micro-batch is bounded by the trigger, so hashing its hours over the cores
+    # keeps one task from writing every hour's file of the batch.
+    records = bronze_records(messages, spec).repartition(spark.sparkContext.defaultParallelism, *PART_COLUMNS)
     writer = (
-        bronze_records(messages, spec)
-        .writeStream.format("parquet")
+        records.writeStream.format("parquet")
         .outputMode("append")
         .partitionBy(*PART_COLUMNS)
         .option("checkpointLocation", checkpoint)
