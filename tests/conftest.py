@@ -70,6 +70,16 @@ def duck001(sf001):
     return duck_over(sf001)
 
 
+@pytest.fixture(scope="session")
+def odd() -> str:
+    return os.path.join(data_root(), "odd")
+
+
+@pytest.fixture(scope="session")
+def duck_odd(odd):
+    return duck_over(odd)
+
+
 def _norm(v):
     if v is None:
         return None

@@ -28,9 +28,20 @@ def _logs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, Dat
     )
 
 
-def first_snapshots(snapshots: DataFrame) -> DataFrame:
-    """Each table's snapshot without a parent."""
-    return snapshots.where(F.col("parent_id").isNull()).select("table_name", "snapshot_id")
+def first_snapshots(history: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Each table's first snapshot: the parent-less snapshot that the current one descends from.
+
+    A table whose history branched may hold other parent-less snapshots on abandoned
+    branches; only the root of the current state counts as the table's first snapshot.
+    """
+    current = V.current_snapshots(history, snapshots).select("table_name", "snapshot_id")
+    roots = snapshots.where(F.col("parent_id").isNull()).select("table_name", F.col("snapshot_id").alias("ancestor_id"))
+    return (
+        V.ancestry(current, snapshots)
+        .join(roots, ["table_name", "ancestor_id"], "left_semi")
+        .select("table_name", F.col("ancestor_id").alias("snapshot_id"))
+        .distinct()
+    )
 
 
 def imported_store(spark: SparkSession, data_dir: str) -> VersionStore:
@@ -123,7 +134,7 @@ def snapshot_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows added and removed between each table's first and current snapshot."""
     snapshots, history, changes = _logs(spark, data_dir)
-    first = V.rows_at(first_snapshots(snapshots), snapshots, changes, DATA_COLUMNS).drop("snapshot_id")
+    first = V.rows_at(first_snapshots(history, snapshots), snapshots, changes, DATA_COLUMNS).drop("snapshot_id")
     cur = V.current_snapshots(history, snapshots).select("table_name", "snapshot_id")
     now = V.rows_at(cur, snapshots, changes, DATA_COLUMNS).drop("snapshot_id")
     return V.multiset_diff(first, now, ["table_name"], DATA_COLUMNS)
@@ -132,7 +143,7 @@ def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 def rollback_to_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll every table back to its first snapshot and read the tables afterwards."""
     store = imported_store(spark, data_dir)
-    store.rollback_all(first_snapshots(store.snapshots()))
+    store.rollback_all(first_snapshots(store.history(), store.snapshots()))
     snapshots = store.snapshots()
     cur = V.current_snapshots(store.history(), snapshots).select("table_name", "snapshot_id")
     return V.rows_at(cur, snapshots, store.changes(None, store_schema(store)), DATA_COLUMNS).drop("snapshot_id")
@@ -236,7 +247,17 @@ ROWS_AS_OF_TIME_SQL = _rows_at_sql(
 )
 
 FIRST_SNAPSHOT_ROWS_SQL = _rows_at_sql(
-    "(SELECT table_name, snapshot_id FROM snapshot_log WHERE parent_id IS NULL)", keep_snapshot=False
+    "(SELECT table_name, snapshot_id FROM current_root)",
+    keep_snapshot=False,
+    prefix=CURRENT_SQL
+    + ", "
+    + _CHAIN_SQL.format(start="(SELECT table_name, snapshot_id FROM cur)").replace("chain(", "cur_chain(", 1)
+    .replace("FROM chain c", "FROM cur_chain c")
+    + """,
+current_root AS (
+  SELECT DISTINCT c.table_name, c.ancestor_id AS snapshot_id FROM cur_chain c
+  JOIN snapshot_log s ON s.table_name = c.table_name AND s.snapshot_id = c.ancestor_id
+  WHERE s.parent_id IS NULL),""",
 )
 
 SNAPSHOT_ROW_COUNTS_SQL = f"""
