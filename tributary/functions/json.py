@@ -7,6 +7,8 @@ generation where Spark allows it.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -85,20 +87,6 @@ def encode_row(columns: list[str] | None = None, options: dict[str, str] | None
     return F.to_json(F.struct(*cols), options or {})
 
 
-def stage_for_inference(df: DataFrame, text: str, path: str, by: str | None = None) -> None:
-    """Write payloads as one JSON document per line so Spark's reader can infer a schema.
-
-    Line breaks inside a payload are replaced by spaces: outside string literals they
-    are only whitespace, so a pretty-printed message stays one record.
-    """
-    cols = [F.regexp_replace(F.col(text), r"[\r\n]", " ").alias("value")]
-    staged = df.where(F.col(text).isNotNull())
-    if by:
-        staged.select(F.col(by), *cols).write.partitionBy(by).mode("overwrite").text(path)
-    else:
-        staged.select(*cols).write.mode("overwrite").text(path)
-
-
 def infer_schema(spark: SparkSession, path: str) -> T.StructType:
     """The merged schema Spark's JSON reader infers over every staged document.
 
@@ -118,6 +106,37 @@ def infer_schema(spark: SparkSession, path: str) -> T.StructType:
         spark.conf.set("spark.sql.caseSensitive", previous)
 
 
+def infer_schema_of_column(df: DataFrame, text: str, staging_path: str | None = None) -> T.StructType:
+    """The merged schema Spark's JSON reader infers over a text column, in one pass.
+
+    Spark's reader accepts a dataset of JSON strings, which PySpark exposes only for
+    Python RDDs; the JVM reader is called directly so the payloads never leave the JVM
+    and are not copied. Where that is unavailable the texts are staged under
+    ``staging_path`` and read back. Case-sensitive field names, as in ``infer_schema``.
+    """
+    spark = df.sparkSession
+    lines = df.where(F.col(text).isNotNull()).select(F.regexp_replace(F.col(text), r"[\r\n]", " ").alias("value"))
+    previous = spark.conf.get("spark.sql.caseSensitive")
+    spark.conf.set("spark.sql.caseSensitive", "true")
+    try:
+        try:
+            jvm = spark.sparkContext._jvm
+            strings = getattr(lines._jdf, "as")(jvm.org.apache.spark.sql.Encoders.STRING())
+            reader = (
+                spark._jsparkSession.read()
+                .option("samplingRatio", "1.0")
+                .option("columnNameOfCorruptRecord", "_corrupt_record")
+            )
+            return T.StructType.fromJson(json.loads(reader.json(strings).schema().json()))
+        except Exception:
+            if staging_path is None:
+                raise
+    finally:
+        spark.conf.set("spark.sql.caseSensitive", previous)
+    lines.write.mode("overwrite").text(staging_path)
+    return infer_schema(spark, staging_path)
+
+
 def leaf_paths(schema: T.StructType, prefix: str = "") -> list[tuple[str, str]]:
     """(dotted path, Spark type name) for every leaf field; nested structs are walked."""
     out: list[tuple[str, str]] = []

@@ -200,16 +200,38 @@ class VersionStore:
         """The table's retained snapshots (id to parent) and its history rows.
 
         Like any table format, a single table's reads and commits are planned from its
-        metadata on the driver; the metadata is one row per commit, and expiry keeps it short.
+        metadata on the driver; the metadata is one row per commit, and expiry keeps it
+        short. All four logs are read in one small query filtered to the table.
         """
-        snaps = self.snapshots().where(F.col("table_name") == F.lit(table)).select("snapshot_id", "parent_id").collect()
-        hist = (
-            self.history()
-            .where(F.col("table_name") == F.lit(table))
-            .select("made_current_at", "snapshot_id")
+        own = F.col("table_name") == F.lit(table)
+        none_ts = F.lit(None).cast("timestamp")
+        none_id = F.lit(None).cast("long")
+        rows = (
+            self._read("snapshot_log", SNAPSHOT_LOG)
+            .where(own)
+            .select(F.lit("s").alias("kind"), "snapshot_id", "parent_id", none_ts.alias("at"))
+            .unionByName(
+                self._read("history_log", HISTORY_LOG)
+                .where(own)
+                .select(F.lit("h").alias("kind"), "snapshot_id", none_id.alias("parent_id"), F.col("made_current_at").alias("at"))
+            )
+            .unionByName(
+                self._read("expired_log", MARK_LOG).where(own).select(F.lit("e").alias("kind"), "snapshot_id", none_id.alias("parent_id"), none_ts.alias("at"))
+            )
+            .unionByName(
+                self._read("rebased_log", MARK_LOG).where(own).select(F.lit("r").alias("kind"), "snapshot_id", none_id.alias("parent_id"), none_ts.alias("at"))
+            )
             .collect()
         )
-        return {r.snapshot_id: r.parent_id for r in snaps}, [(r.made_current_at, r.snapshot_id) for r in hist]
+        expired = {r.snapshot_id for r in rows if r.kind == "e"}
+        rebased = {r.snapshot_id for r in rows if r.kind == "r"}
+        parents = {
+            r.snapshot_id: (None if r.snapshot_id in rebased else r.parent_id)
+            for r in rows
+            if r.kind == "s" and r.snapshot_id not in expired
+        }
+        hist = [(r.at, r.snapshot_id) for r in rows if r.kind == "h" and r.snapshot_id not in expired]
+        return parents, hist
 
     def current_snapshot(self, table: str) -> int | None:
         """The snapshot of the latest history row; among tied rows, the one that is nobody's parent."""

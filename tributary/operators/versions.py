@@ -118,15 +118,30 @@ def resolve_changes(applied: DataFrame, keys: Sequence[str], data_cols: Sequence
     return untouched.unionByName(_replicate(counted, "_copies").select(*keys, *cols))
 
 
-def rows_at(targets: DataFrame, snapshots: DataFrame, changes: DataFrame, data_cols: Sequence[str]) -> DataFrame:
-    """The rows of each target snapshot: ``table_name, snapshot_id`` and ``data_cols``, one per copy."""
-    chain = ancestry(targets, snapshots).select("table_name", "snapshot_id", F.col("ancestor_id").alias("_commit_snapshot_id"))
+def rows_from_chain(chain: DataFrame, changes: DataFrame, data_cols: Sequence[str]) -> DataFrame:
+    """Rows of each ``snapshot_id`` given its ancestry rows ``table_name, snapshot_id, ancestor_id``."""
+    links = chain.select("table_name", "snapshot_id", F.col("ancestor_id").alias("_commit_snapshot_id"))
     applied = changes.select("table_name", "_commit_snapshot_id", "_change_type", *data_cols).join(
-        chain, ["table_name", "_commit_snapshot_id"]
+        links, ["table_name", "_commit_snapshot_id"]
     )
     return resolve_changes(applied, ["table_name", "snapshot_id"], data_cols)
 
 
+def rows_at(targets: DataFrame, snapshots: DataFrame, changes: DataFrame, data_cols: Sequence[str]) -> DataFrame:
+    """The rows of each target snapshot: ``table_name, snapshot_id`` and ``data_cols``, one per copy."""
+    return rows_from_chain(ancestry(targets, snapshots), changes, data_cols)
+
+
+def roots_of(chain: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """The parent-less snapshot each chain ends in, as its own one-row chain."""
+    roots = snapshots.where(F.col("parent_id").isNull()).select("table_name", F.col("snapshot_id").alias("ancestor_id"))
+    return (
+        chain.join(roots, ["table_name", "ancestor_id"], "left_semi")
+        .select("table_name", F.col("ancestor_id").alias("snapshot_id"), "ancestor_id")
+        .distinct()
+    )
+
+
 def net_changes(changes: DataFrame) -> DataFrame:
     """Row-count change of each snapshot: inserts minus deletes."""
     return changes.groupBy("table_name", "_commit_snapshot_id").agg(F.sum(_signed(changes)).alias("_net"))

@@ -35,13 +35,7 @@ def first_snapshots(history: DataFrame, snapshots: DataFrame) -> DataFrame:
     branches; only the root of the current state counts as the table's first snapshot.
     """
     current = V.current_snapshots(history, snapshots).select("table_name", "snapshot_id")
-    roots = snapshots.where(F.col("parent_id").isNull()).select("table_name", F.col("snapshot_id").alias("ancestor_id"))
-    return (
-        V.ancestry(current, snapshots)
-        .join(roots, ["table_name", "ancestor_id"], "left_semi")
-        .select("table_name", F.col("ancestor_id").alias("snapshot_id"))
-        .distinct()
-    )
+    return V.roots_of(V.ancestry(current, snapshots), snapshots).select("table_name", "snapshot_id")
 
 
 def imported_store(spark: SparkSession, data_dir: str) -> VersionStore:
@@ -132,11 +126,16 @@ def snapshot_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows added and removed between each table's first and current snapshot."""
+    """Rows added and removed between each table's first and current snapshot.
+
+    One ancestry walk serves both sides: the current snapshot's chain ends in the
+    table's first snapshot, whose own rows are just its changes.
+    """
     snapshots, history, changes = _logs(spark, data_dir)
-    first = V.rows_at(first_snapshots(history, snapshots), snapshots, changes, DATA_COLUMNS).drop("snapshot_id")
     cur = V.current_snapshots(history, snapshots).select("table_name", "snapshot_id")
-    now = V.rows_at(cur, snapshots, changes, DATA_COLUMNS).drop("snapshot_id")
+    chain = V.ancestry(cur, snapshots)
+    first = V.rows_from_chain(V.roots_of(chain, snapshots), changes, DATA_COLUMNS).drop("snapshot_id")
+    now = V.rows_from_chain(chain, changes, DATA_COLUMNS).drop("snapshot_id")
     return V.multiset_diff(first, now, ["table_name"], DATA_COLUMNS)
 
 

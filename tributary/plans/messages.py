@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tributary.functions.json import infer_schema, leaf_paths, payload_text, stage_for_inference, top_level_types
+from tributary.functions.json import infer_schema_of_column, leaf_paths, payload_text, top_level_types
 from tributary.functions.time import utc_literal
 from tributary.operators.messages import dedup_positions, late_messages, undecodable_messages
 from tributary.operators.relational import time_range
@@ -32,14 +32,17 @@ def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def discovered_schemas(spark: SparkSession, messages: DataFrame) -> dict[str, T.StructType]:
     """The schema Spark's JSON reader infers for each topic's payloads.
 
-    Payloads are staged as text, one folder per topic, and each folder is read with
-    full sampling. Only the schemas (one per topic) come back to the driver.
+    One inference pass per topic, each reading only that topic's rows; only the
+    schemas (one per topic) come back to the driver.
     """
-    path = fresh_path(spark, "schema-staging")
-    staged = messages.select("topic", payload_text("value").alias("value_text"))
-    stage_for_inference(staged, "value_text", path, by="topic")
+    texts = messages.select("topic", payload_text("value").alias("value_text"))
     topics = [r.topic for r in messages.select("topic").distinct().collect()]
-    return {t: infer_schema(spark, f"{path}/topic={t}") for t in topics}
+    return {
+        t: infer_schema_of_column(
+            texts.where(F.col("topic") == F.lit(t)), "value_text", fresh_path(spark, "schema-staging")
+        )
+        for t in topics
+    }
 
 
 # Runnable jobs over a data folder -------------------------------------------------------

@@ -19,7 +19,7 @@ from tributary.operators.tables import create_table, create_table_as, insert_by_
 from tributary.operators.versioned import VersionStore
 from tributary.plans.events import REVIEW_COLUMNS, REVIEW_SCHEMA
 from tributary.session import fresh_path, new_workspace, read_table
-from tributary.sources.files import read_partitions, write_partitioned
+from tributary.sources.files import read_partitions
 from tributary.sources.topics import TopicSource, write_topic
 
 BULK_CATEGORIES = ["Apparel", "Camera", "PC", "Software", "Video"]
@@ -91,29 +91,22 @@ def _reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "product_reviews")
 
 
-def review_files(spark: SparkSession, data_dir: str) -> str:
-    """Lay the review files out by category directory, as the bulk files arrive. Returns the base path."""
-    base = fresh_path(spark, "review-files")
-    write_partitioned(_reviews(spark, data_dir), base, ["product_category"])
-    return base
+def load_review_categories(
+    spark: SparkSession, base_path: str, table: str, categories: Sequence[str] = BULK_CATEGORIES
+) -> DataFrame:
+    """Load the review files of the chosen category folders under ``base_path`` into a new table.
 
-
-def review_bulk_load(spark: SparkSession, data_dir: str, categories: Sequence[str] = BULK_CATEGORIES) -> DataFrame:
-    """Load the files of the chosen categories into a new reviews table (format-version 2)."""
-    base = review_files(spark, data_dir)
-    loaded = read_partitions(spark, base, "product_category", categories, schema=REVIEW_SCHEMA)
-    ws = new_workspace(spark, "reviews")
-    table = ws.table(REVIEWS)
+    Only those folders are listed and read; ``product_category`` comes back from the
+    folder names. The table gets property format-version=2 and creation fails if it exists.
+    """
+    loaded = read_partitions(spark, base_path, "product_category", categories, schema=REVIEW_SCHEMA)
     create_table(loaded.select(*REVIEW_COLUMNS), table, {"format-version": "2"})
     return spark.table(table)
 
 
-def parquet_partition_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read only the Camera, PC and Video directories of the review files."""
-    base = review_files(spark, data_dir)
-    return read_partitions(spark, base, "product_category", ["Camera", "PC", "Video"], schema=REVIEW_SCHEMA).select(
-        *REVIEW_COLUMNS
-    )
+def scan_review_categories(spark: SparkSession, base_path: str, categories: Sequence[str]) -> DataFrame:
+    """Rows of the chosen category folders under ``base_path``, category restored from the folder name."""
+    return read_partitions(spark, base_path, "product_category", categories, schema=REVIEW_SCHEMA).select(*REVIEW_COLUMNS)
 
 
 def table_create(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -302,15 +295,6 @@ SELECT review_id, review_date AS review_date_text FROM review_staging WHERE ({IS
 
 ALL_REVIEWS_SQL = f"SELECT {REVIEW_COLUMNS_SQL} FROM product_reviews"
 
-BULK_CATEGORY_REVIEWS_SQL = f"""
-SELECT {REVIEW_COLUMNS_SQL} FROM product_reviews
-WHERE product_category IN ('Apparel', 'Camera', 'PC', 'Software', 'Video')
-"""
-
-SCANNED_CATEGORY_REVIEWS_SQL = f"""
-SELECT {REVIEW_COLUMNS_SQL} FROM product_reviews WHERE product_category IN ('Camera', 'PC', 'Video')
-"""
-
 REVIEWS_WITH_STAGED_SQL = f"""
 SELECT {REVIEW_COLUMNS_SQL} FROM product_reviews
 UNION ALL
