@@ -419,18 +419,26 @@ class VersionStore:
             raise ValueError(f"snapshot {snapshot_id} is not an ancestor of the current state of {table!r}")
         self._rows("history_log", HISTORY_LOG, [(table, self.clock(), snapshot_id)])
 
-    def rollback_all(self, targets: DataFrame) -> None:
+    def rollback_all(self, targets: DataFrame, current_chain: DataFrame | None = None) -> None:
         """Roll many tables back at once; ``targets`` holds ``table_name, snapshot_id``.
 
-        Every target must be the current snapshot or one of its ancestors, else nothing is written.
+        Every target must be the current snapshot or one of its ancestors, else nothing
+        is written. ``current_chain`` is the ancestry of the current snapshots when the
+        caller has already walked it.
         """
-        current = V.current_snapshots(self.history(), self.snapshots()).select("table_name", "snapshot_id")
-        chain = V.ancestry(current, self.snapshots()).select("table_name", F.col("ancestor_id").alias("snapshot_id"))
-        bad = targets.join(chain, ["table_name", "snapshot_id"], "left_anti")
-        if not bad.isEmpty():
-            raise ValueError("rollback targets outside the current ancestry: " + str(bad.limit(5).collect()))
-        at = utc_literal(self.clock())
-        self._append("history_log", targets.select("table_name", at.alias("made_current_at"), "snapshot_id"))
+        if current_chain is None:
+            current = V.current_snapshots(self.history(), self.snapshots()).select("table_name", "snapshot_id")
+            current_chain = V.ancestry(current, self.snapshots())
+        chain = current_chain.select("table_name", F.col("ancestor_id").alias("snapshot_id"))
+        wanted = targets.select("table_name", "snapshot_id").persist()
+        try:
+            bad = wanted.join(chain, ["table_name", "snapshot_id"], "left_anti").limit(5).collect()
+            if bad:
+                raise ValueError(f"rollback targets outside the current ancestry: {bad}")
+            at = utc_literal(self.clock())
+            self._append("history_log", wanted.select("table_name", at.alias("made_current_at"), "snapshot_id"))
+        finally:
+            wanted.unpersist()
 
     def expire(self, older_than: timedelta = timedelta(hours=24), schema: T.StructType | None = None) -> DataFrame:
         """Expire snapshots committed before now minus ``older_than``, except current ones.

@@ -56,28 +56,36 @@ def ancestry(targets: DataFrame, snapshots: DataFrame, include_unlisted_start: b
     """
     spark = targets.sparkSession
     tag = uuid.uuid4().hex[:10]
-    t_view, s_view = f"_anc_targets_{tag}", f"_anc_snapshots_{tag}"
+    t_view, e_view = f"_anc_targets_{tag}", f"_anc_links_{tag}"
     start = targets.select("table_name", "snapshot_id")
     if not include_unlisted_start:
         start = start.join(snapshots.select("table_name", "snapshot_id"), ["table_name", "snapshot_id"], "left_semi")
     start.createOrReplaceTempView(t_view)
-    snapshots.select("table_name", "snapshot_id", "parent_id").persist().createOrReplaceTempView(s_view)
+    # Parent links whose parent is itself listed, joined once, so each level is one join.
+    listed = snapshots.select("table_name", F.col("snapshot_id").alias("parent_id")).distinct()
+    links = (
+        snapshots.select("table_name", "snapshot_id", "parent_id")
+        .where(F.col("parent_id").isNotNull())
+        .join(listed, ["table_name", "parent_id"], "left_semi")
+        .distinct()
+        .persist()
+    )
+    links.createOrReplaceTempView(e_view)
     chain = spark.sql(
         f"""
         WITH RECURSIVE chain(table_name, snapshot_id, ancestor_id, depth)
         MAX RECURSION LEVEL {MAX_ANCESTRY_DEPTH} AS (
           SELECT table_name, snapshot_id, snapshot_id, 0 FROM {t_view}
           UNION ALL
-          SELECT c.table_name, c.snapshot_id, p.snapshot_id, c.depth + 1
-          FROM chain c
-          JOIN {s_view} s ON s.table_name = c.table_name AND s.snapshot_id = c.ancestor_id
-          JOIN {s_view} p ON p.table_name = s.table_name AND p.snapshot_id = s.parent_id
+          SELECT c.table_name, c.snapshot_id, l.parent_id, c.depth + 1
+          FROM chain c JOIN {e_view} l ON l.table_name = c.table_name AND l.snapshot_id = c.ancestor_id
         )
         SELECT table_name, snapshot_id, ancestor_id, depth FROM chain
         """
     ).persist()
     # The chain feeds several branches of the callers' plans; materialize it once.
     chain.count()
+    links.unpersist()
     return chain
 
 

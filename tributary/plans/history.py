@@ -140,12 +140,18 @@ def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rollback_to_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roll every table back to its first snapshot and read the tables afterwards."""
+    """Roll every table back to its first snapshot and read the tables afterwards.
+
+    One walk of the current snapshots' ancestry both finds each table's first snapshot
+    and proves it is an ancestor, as a rollback requires.
+    """
     store = imported_store(spark, data_dir)
-    store.rollback_all(first_snapshots(store.history(), store.snapshots()))
-    snapshots = store.snapshots()
-    cur = V.current_snapshots(store.history(), snapshots).select("table_name", "snapshot_id")
-    return V.rows_at(cur, snapshots, store.changes(None, store_schema(store)), DATA_COLUMNS).drop("snapshot_id")
+    snapshots = store.snapshots().persist()
+    current = V.current_snapshots(store.history(), snapshots).select("table_name", "snapshot_id")
+    chain = V.ancestry(current, snapshots)
+    store.rollback_all(V.roots_of(chain, snapshots), current_chain=chain)
+    after = V.current_snapshots(store.history(), snapshots).select("table_name", "snapshot_id")
+    return V.rows_at(after, snapshots, store.changes(None, store_schema(store)), DATA_COLUMNS).drop("snapshot_id")
 
 
 def store_schema(store: VersionStore):
