@@ -23,27 +23,42 @@ def review_text(df: DataFrame) -> DataFrame:
     return df.withColumn("_text", text)
 
 
-def rating_pipeline(max_iter: int = 25, reg: float = 0.01, word_pairs: bool = False) -> Pipeline:
+def feature_stages(word_pairs: bool = False) -> list:
+    """Text to IDF-weighted hashed term vectors."""
     words = RegexTokenizer(inputCol="_text", outputCol="_words", pattern=r"[^\p{L}\p{N}']+", toLowercase=True)
     tf = HashingTF(inputCol="_terms" if word_pairs else "_words", outputCol="_tf", numFeatures=NUM_FEATURES)
     idf = IDF(inputCol="_tf", outputCol="_features", minDocFreq=2)
-    model = LogisticRegression(
-        featuresCol="_features", labelCol="_label", predictionCol="_prediction", maxIter=max_iter, regParam=reg,
-        elasticNetParam=0.0, family="multinomial",
-    )
     if word_pairs:
         pairs = NGram(n=2, inputCol="_words", outputCol="_pairs")
         joined = SQLTransformer(statement="SELECT *, concat(_words, _pairs) AS _terms FROM __THIS__")
-        return Pipeline(stages=[words, pairs, joined, tf, idf, model])
-    return Pipeline(stages=[words, tf, idf, model])
+        return [words, pairs, joined, tf, idf]
+    return [words, tf, idf]
+
+
+def rating_classifier(max_iter: int = 25, reg: float = 0.01) -> LogisticRegression:
+    return LogisticRegression(
+        featuresCol="_features", labelCol="_label", predictionCol="_prediction", maxIter=max_iter, regParam=reg,
+        elasticNetParam=0.0, family="multinomial",
+    )
+
 
+def train_rating_model(reviews: DataFrame, path: str | None = None, word_pairs: bool = False) -> PipelineModel:
+    """Fit on reviews with a rating; save the model at ``path`` when given.
 
-def train_rating_model(reviews: DataFrame, path: str | None = None) -> PipelineModel:
-    """Fit on reviews with a rating; save the model at ``path`` when given."""
+    The text stages are fitted first and the feature vectors cached, so the texts are
+    tokenized once for the document frequencies and once for the vectors the
+    regression iterates over, instead of once per pass.
+    """
     labelled = review_text(reviews.where(F.col("star_rating").isNotNull())).select(
         "_text", F.col("star_rating").cast("double").alias("_label")
     )
-    model = rating_pipeline().fit(labelled)
+    features = Pipeline(stages=feature_stages(word_pairs)).fit(labelled)
+    vectors = features.transform(labelled).select("_features", "_label").persist()
+    try:
+        classifier = rating_classifier().fit(vectors)
+    finally:
+        vectors.unpersist()
+    model = PipelineModel(stages=[*features.stages, classifier])
     if path:
         model.write().overwrite().save(path)
     return model
