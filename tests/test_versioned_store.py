@@ -133,7 +133,7 @@ def model_apply(rows: Counter, op, arg) -> Counter:
         for row, n in list(rows.items()):
             if row[0] == arg:
                 del rows[row]
-                rows[(row[0], row[1] + 100)] += n
+                rows[(row[0], None if row[1] is None else row[1] + 100)] += n
     elif op == "merge":
         keys = {k for k, _ in arg}
         src = dict(arg)
@@ -186,3 +186,14 @@ def test_random_changes_match_a_list_model_and_survive_expiry(spark):
         assert Counter(tuple(r) for r in st.read_at("t", sid).collect()) == states[sid]
     again = {r.snapshot_id for r in st.expire(dt.timedelta(hours=24)).collect()}
     assert again == retained
+
+
+def test_other_writers_commits_are_seen_after_refresh(spark):
+    schema = T.StructType([T.StructField("k", T.LongType())])
+    a = store(spark)
+    a.create("t", spark.createDataFrame([(1,)], schema))
+    b = VersionStore(spark, a.root, clock=Clock(dt.datetime(2024, 3, 2, tzinfo=dt.timezone.utc)))
+    assert [r.k for r in a.read("t").collect()] == [1]
+    b.append("t", spark.createDataFrame([(2,)], schema))
+    a.refresh()
+    assert sorted(r.k for r in a.read("t").collect()) == [1, 2]

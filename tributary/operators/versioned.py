@@ -112,6 +112,7 @@ class VersionStore:
     root: str
     clock: Callable[[], datetime] = _now
     _schemas: dict = field(default_factory=dict, repr=False)
+    _meta: dict = field(default_factory=dict, repr=False)
 
     # -- layout --------------------------------------------------------------------------
 
@@ -123,6 +124,11 @@ class VersionStore:
 
     def _append(self, name: str, df: DataFrame) -> None:
         df.coalesce(1).write.mode("append").parquet(self._path(name))
+        self._meta.clear()
+
+    def refresh(self) -> None:
+        """Forget remembered log rows, to see commits made through other store instances."""
+        self._meta.clear()
 
     def _rows(self, name: str, schema: T.StructType, rows: list) -> None:
         self._append(name, self.spark.createDataFrame(rows, schema))
@@ -201,8 +207,12 @@ class VersionStore:
 
         Like any table format, a single table's reads and commits are planned from its
         metadata on the driver; the metadata is one row per commit, and expiry keeps it
-        short. All four logs are read in one small query filtered to the table.
+        short. All four logs are read in one small query filtered to the table, and the
+        result is remembered until this store writes again (see ``refresh``).
         """
+        if table in self._meta:
+            parents, hist, _ = self._meta[table]
+            return parents, hist
         own = F.col("table_name") == F.lit(table)
         none_ts = F.lit(None).cast("timestamp")
         none_id = F.lit(None).cast("long")
@@ -231,8 +241,13 @@ class VersionStore:
             if r.kind == "s" and r.snapshot_id not in expired
         }
         hist = [(r.at, r.snapshot_id) for r in rows if r.kind == "h" and r.snapshot_id not in expired]
+        self._meta[table] = (parents, hist, rebased)
         return parents, hist
 
+    def _rebased(self, table: str) -> set[int]:
+        self._log_rows(table)
+        return self._meta[table][2]
+
     def current_snapshot(self, table: str) -> int | None:
         """The snapshot of the latest history row; among tied rows, the one that is nobody's parent."""
         parents, hist = self._log_rows(table)
@@ -270,10 +285,7 @@ class VersionStore:
                 *schema.fields,
             ]
         )
-        rebased = {
-            r.snapshot_id
-            for r in self._read("rebased_log", MARK_LOG).where(F.col("table_name") == F.lit(table)).collect()
-        }
+        rebased = self._rebased(table)
         part = f"table_name={partition_value(table)}"
         delta_dirs = self._existing(
             [f"{self._path('changes')}/{part}/_commit_snapshot_id={i}" for i in snapshot_ids if i not in rebased]
