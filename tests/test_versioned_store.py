@@ -182,6 +182,11 @@ def test_random_changes_match_a_list_model_and_survive_expiry(spark):
     st.clock = lambda: cutoff_clock
     retained = {r.snapshot_id for r in st.expire(dt.timedelta(hours=24)).collect()}
     assert st.current_snapshot("t") in retained
+    deleted = st.last_expiry["deleted"]
+    assert deleted and not st.last_expiry["unreferenced"]
+    import os
+
+    assert not any(os.path.exists(d.replace("file:", "")) for d in deleted)
     for sid in retained:
         assert Counter(tuple(r) for r in st.read_at("t", sid).collect()) == states[sid]
     again = {r.snapshot_id for r in st.expire(dt.timedelta(hours=24)).collect()}

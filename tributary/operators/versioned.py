@@ -113,6 +113,8 @@ class VersionStore:
     clock: Callable[[], datetime] = _now
     _schemas: dict = field(default_factory=dict, repr=False)
     _meta: dict = field(default_factory=dict, repr=False)
+    _written: set = field(default_factory=set, repr=False)
+    last_expiry: dict = field(default_factory=dict, repr=False)
 
     # -- layout --------------------------------------------------------------------------
 
@@ -339,6 +341,30 @@ class VersionStore:
             .partitionBy("table_name", "_commit_snapshot_id")
             .parquet(self._path("changes"))
         )
+        self._written.add((table, snapshot_id))
+
+    def _change_dir(self, table: str, snapshot_id: int) -> str:
+        return f"{self._path('changes')}/table_name={partition_value(table)}/_commit_snapshot_id={snapshot_id}"
+
+    def _drop_obsolete(self, pairs: list[tuple[str, int]]) -> None:
+        """Delete change folders that no retained snapshot reads.
+
+        Only folders this store instance wrote are deleted; folders from earlier runs
+        are listed in ``last_expiry["unreferenced"]`` for the operator to remove.
+        """
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        deleted, unreferenced = [], []
+        for table, sid in pairs:
+            folder = self._change_dir(table, sid)
+            if (table, sid) in self._written:
+                path = jvm.org.apache.hadoop.fs.Path(folder)
+                path.getFileSystem(conf).delete(path, True)
+                self._written.discard((table, sid))
+                deleted.append(folder)
+            else:
+                unreferenced.append(folder)
+        self.last_expiry = {"deleted": deleted, "unreferenced": unreferenced}
 
     def _log_commit(self, table: str, snapshot_id: int, parent: int | None, operation: str, summary: Mapping[str, str]) -> None:
         at = self.clock()
@@ -457,16 +483,19 @@ class VersionStore:
 
         Each retained snapshot whose parent expires becomes a root: its full rows are
         written as a base first, then it is marked rebased, then the expired ones are
-        marked. Every retained snapshot reads the same rows before and after, and a
-        second run with the same cut-off finds nothing to expire. Returns the retained
-        snapshots.
+        marked, and last the change folders only expired snapshots needed (and the
+        deltas that bases replaced) are deleted. Every retained snapshot reads the same
+        rows before and after, and a second run with the same cut-off finds nothing to
+        expire. Returns the retained snapshots.
         """
         now = self.clock()
         cutoff = utc_literal(now - older_than)
         snaps = self.snapshots().persist()
         history = self.history()
         expired = V.expired_snapshots(history, snaps, cutoff).select("table_name", "snapshot_id").persist()
+        self.last_expiry = {"deleted": [], "unreferenced": []}
         if not expired.isEmpty():
+            obsolete = [(r.table_name, r.snapshot_id) for r in expired.collect()]
             retained = snaps.join(expired, ["table_name", "snapshot_id"], "left_anti")
             new_roots = (
                 retained.where(F.col("parent_id").isNotNull())
@@ -486,7 +515,9 @@ class VersionStore:
                     .parquet(self._path("bases"))
                 )
                 self._append("rebased_log", new_roots.select("table_name", "snapshot_id", utc_literal(now).alias("marked_at")))
+                obsolete += [(r.table_name, r.snapshot_id) for r in new_roots.collect()]
             self._append("expired_log", expired.select("table_name", "snapshot_id", utc_literal(now).alias("marked_at")))
+            self._drop_obsolete(obsolete)
         return self.snapshots()
 
     # -- bulk import -------------------------------------------------------------------------------
@@ -501,6 +532,9 @@ class VersionStore:
             .partitionBy("table_name", "_commit_snapshot_id")
             .parquet(self._path("changes"))
         )
+        self._written.update(
+            (r.table_name, r._commit_snapshot_id) for r in changes.select("table_name", "_commit_snapshot_id").distinct().collect()
+        )
         tables = snapshot_log.select("table_name").distinct().select(
             "table_name", F.lit("schema").alias("key"), F.lit(data_schema.json()).alias("value")
         )
