@@ -22,6 +22,7 @@ from tributary.plans.ingest import (
     topic_source,
 )
 from tributary.session import fresh_path, new_workspace, read_table
+from tributary.sources.files import rows_source
 from tributary.sources.topics import ENVELOPE_COLUMNS, POSITION, read_topic
 
 
@@ -145,7 +146,7 @@ def table_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seed bronze.person with two rows, then replace its rows and schema with the decoded topic."""
     ws = new_workspace(spark, "bronze")
     table = ws.table("person")
-    seed = spark.createDataFrame(SEED_PERSONS, "ID int, Nome string, Sexo string")
+    seed = rows_source(spark, SEED_PERSONS, "ID int, Nome string, Sexo string")
     replace_table(spark, seed, table)
     decoded = decode_event(read_topic(spark, topic_source(data_dir), "person"), EVENTS["person"])
     replace_table(spark, decoded.select(*PERSON_SCHEMA.fieldNames()), table)
