@@ -255,6 +255,15 @@ class VersionStore:
         parents, hist = self._log_rows(table)
         return current_from_history(parents, hist)
 
+    def first_snapshot(self, table: str) -> int | None:
+        """The parent-less snapshot the current snapshot descends from (None if the chain is cut)."""
+        parents, hist = self._log_rows(table)
+        current = current_from_history(parents, hist)
+        if current is None:
+            return None
+        root = chain_of(parents, current)[-1]
+        return root if parents.get(root) is None else None
+
     def chain(self, table: str, snapshot_id: int) -> list[int]:
         """``snapshot_id`` and its retained ancestors, nearest first."""
         parents, _ = self._log_rows(table)
