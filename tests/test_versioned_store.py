@@ -202,3 +202,17 @@ def test_other_writers_commits_are_seen_after_refresh(spark):
     b.append("t", spark.createDataFrame([(2,)], schema))
     a.refresh()
     assert sorted(r.k for r in a.read("t").collect()) == [1, 2]
+
+
+def test_expiry_report_accounts_for_every_snapshot(spark, sf001, duck001):
+    from tributary.plans import history
+
+    report = {r.table_name: r for r in history.snapshot_expiry_report(spark, sf001).collect()}
+    retained = dict(
+        duck001.execute(f"SELECT table_name, count(*) FROM ({history.RETAINED_SNAPSHOTS_SQL}) GROUP BY 1").fetchall()
+    )
+    before = dict(duck001.execute("SELECT table_name, count(*) FROM snapshot_log GROUP BY 1").fetchall())
+    assert set(report) == set(before)
+    for table, r in report.items():
+        assert (r.snapshots_before, r.retained, r.expired) == (before[table], retained[table], before[table] - retained[table])
+        assert 0 < r.folders_deleted <= r.expired + r.rebased

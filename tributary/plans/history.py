@@ -170,6 +170,39 @@ def expire_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return retained.select("table_name", "snapshot_id", "committed_at", "operation")
 
 
+def snapshot_expiry_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per table, what expiring snapshots older than a day at 2024-03-20 00:00 UTC did.
+
+    Columns: snapshots before, expired, rebased into new roots, retained, and change
+    folders deleted. A maintenance run's audit trail: retained plus expired equals the
+    snapshots before, and the current snapshot is always retained.
+    """
+    store = imported_store(spark, data_dir)
+    store.clock = lambda: EXPIRY_RUN_TIME
+    before = read_table(spark, data_dir, "snapshot_log").groupBy("table_name").agg(
+        F.count(F.lit(1)).alias("snapshots_before")
+    )
+    retained = store.expire(timedelta(hours=24), store_schema(store))
+    marks = spark.read.parquet(f"{store.root}/expired_log").groupBy("table_name").agg(F.count(F.lit(1)).alias("expired"))
+    rebased = spark.read.parquet(f"{store.root}/rebased_log").groupBy("table_name").agg(F.count(F.lit(1)).alias("rebased"))
+    kept = retained.groupBy("table_name").agg(F.count(F.lit(1)).alias("retained"))
+    deleted = spark.createDataFrame(
+        [(folder.split("table_name=", 1)[1].split("/", 1)[0],) for folder in store.last_expiry.get("deleted", [])],
+        "table_part string",
+    ).groupBy("table_part").agg(F.count(F.lit(1)).alias("folders_deleted"))
+    out = (
+        before.join(marks, "table_name", "left")
+        .join(rebased, "table_name", "left")
+        .join(kept, "table_name", "left")
+        .join(deleted, F.col("table_name") == F.col("table_part"), "left")
+    )
+    return out.select(
+        "table_name",
+        "snapshots_before",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ["expired", "rebased", "retained", "folders_deleted"]],
+    )
+
+
 # Reference SQL (DuckDB, tables as views under their names) ------------------------------
 
 _CURRENT_SQL = """
