@@ -316,21 +316,27 @@ class VersionStore:
             out = out.unionByName(other)
         return out
 
-    def read_at(self, table: str, snapshot_id: int) -> DataFrame:
-        """Rows of ``table`` at ``snapshot_id``, one per copy.
+    def read_at(self, table: str, snapshot_id: int, where: Column | None = None) -> DataFrame:
+        """Rows of ``table`` at ``snapshot_id``, one per copy; only rows where ``where`` is true.
 
-        Only the change folders of the snapshot's ancestry are read.
+        Only the change folders of the snapshot's ancestry are read. A row predicate is
+        applied to the changes before they are replayed, which gives the same rows
+        (replay only ever cancels identical rows) and lets the predicate reach the
+        scan of inserts and deletes alike.
         """
         schema = self.schema(table)
         applied = self.changes_of(table, self.chain(table, snapshot_id))
+        if where is not None:
+            # A null condition drops the row like a false one, and the bare predicate can be pushed down.
+            applied = applied.where(where)
         return V.resolve_changes(applied, [], schema.fieldNames())
 
-    def read(self, table: str) -> DataFrame:
-        """Current rows of ``table``."""
+    def read(self, table: str, where: Column | None = None) -> DataFrame:
+        """Current rows of ``table`` (only those where ``where`` is true, when given)."""
         current = self.current_snapshot(table)
         if current is None:
             return self.spark.createDataFrame([], self.schema(table))
-        return self.read_at(table, current)
+        return self.read_at(table, current, where)
 
     # -- commits ---------------------------------------------------------------------------------
 
@@ -414,7 +420,7 @@ class VersionStore:
 
     def update(self, table: str, where: Column, assignments: Mapping[str, Column]) -> int:
         """``UPDATE table SET col = expr, ... WHERE where``; only changed rows are written."""
-        changed = self.read(table).where(where.eqNullSafe(F.lit(True))).persist()
+        changed = self.read(table, where).persist()
         after = assign_where(changed, F.lit(True), assignments)
         try:
             return self.overwrite_rows(table, changed, after)
