@@ -316,6 +316,21 @@ class VersionStore:
             out = out.unionByName(other)
         return out
 
+    def read_matching(self, table: str, keys: DataFrame, on: Sequence[str]) -> DataFrame:
+        """Current rows of ``table`` whose ``on`` columns equal a row of ``keys`` (nulls never match).
+
+        The changes are narrowed to those keys before replay (a semi join that adaptive
+        execution broadcasts when the keys are few), so a merge touching a few keys does
+        not replay the whole table.
+        """
+        current = self.current_snapshot(table)
+        schema = self.schema(table)
+        if current is None:
+            return self.spark.createDataFrame([], schema)
+        applied = self.changes_of(table, self.chain(table, current))
+        applied = applied.join(keys.select(*on).distinct(), list(on), "left_semi")
+        return V.resolve_changes(applied, [], schema.fieldNames())
+
     def read_at(self, table: str, snapshot_id: int, where: Column | None = None) -> DataFrame:
         """Rows of ``table`` at ``snapshot_id``, one per copy; only rows where ``where`` is true.
 
@@ -445,7 +460,7 @@ class VersionStore:
         # The source feeds the key check, the match and the insert; compute it once.
         source = source.persist()
         try:
-            current = self.read(table)
+            current = self.read_matching(table, source, on)
             matched_before, matched_after, inserted, cached = merge_frames(
                 current, source, on, schema.fieldNames(), update, matched_condition
             )
