@@ -6,7 +6,8 @@ This store gives those operations to ordinary Parquet by keeping, under one root
 * ``snapshot_log``, ``history_log``: one row per snapshot and per change of the
   current snapshot (a commit or a rollback);
 * ``changes/table_name=T/_commit_snapshot_id=S``: the rows each snapshot inserted or
-  deleted, written once and never rewritten;
+  deleted, written once and never rewritten (expiry deletes folders that no retained
+  snapshot reads);
 * ``bases/...``: full rows of a snapshot that expiry turned into a new root;
 * ``expired_log``, ``rebased_log``, ``properties``: expiry bookkeeping and table properties.
 
