@@ -216,3 +216,18 @@ def test_expiry_report_accounts_for_every_snapshot(spark, sf001, duck001):
     for table, r in report.items():
         assert (r.snapshots_before, r.retained, r.expired) == (before[table], retained[table], before[table] - retained[table])
         assert 0 < r.folders_deleted <= r.expired + r.rebased
+
+
+def test_filtered_replay_equals_filtering_the_replayed_rows(spark):
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType())])
+    st = store(spark)
+    st.create("t", spark.createDataFrame([("a", 1), ("a", 1), ("b", None), (None, 3), ("c", 4)], schema))
+    st.update("t", F.col("k") == "a", {"v": F.col("v") + 10})
+    st.merge("t", spark.createDataFrame([("c", 40), ("d", 5), (None, 6)], schema), ["k"])
+    everything = st.read("t")
+    for cond in [F.col("v") > 4, F.col("k") == "a", F.col("v").isNull(), F.col("k").isin("c", "d")]:
+        expected = Counter(tuple(r) for r in everything.where(cond).collect())
+        assert Counter(tuple(r) for r in st.read("t", cond).collect()) == expected
+    keys = spark.createDataFrame([("a",), ("d",), (None,), ("zz",)], "k string")
+    expected = Counter(tuple(r) for r in everything.join(keys, "k", "left_semi").collect())
+    assert Counter(tuple(r) for r in st.read_matching("t", keys, ["k"]).collect()) == expected
