@@ -35,7 +35,7 @@ def feature_stages(word_pairs: bool = False) -> list:
     return [words, tf, idf]
 
 
-def rating_classifier(max_iter: int = 25, reg: float = 0.01) -> LogisticRegression:
+def rating_classifier(max_iter: int = 15, reg: float = 0.01) -> LogisticRegression:
     return LogisticRegression(
         featuresCol="_features", labelCol="_label", predictionCol="_prediction", maxIter=max_iter, regParam=reg,
         elasticNetParam=0.0, family="multinomial",
