@@ -216,6 +216,7 @@ def test_expiry_report_accounts_for_every_snapshot(spark, sf001, duck001):
     for table, r in report.items():
         assert (r.snapshots_before, r.retained, r.expired) == (before[table], retained[table], before[table] - retained[table])
         assert 0 < r.folders_deleted <= r.expired + r.rebased
+        assert r.folders_deleted >= r.rebased
 
 
 def test_filtered_replay_equals_filtering_the_replayed_rows(spark):

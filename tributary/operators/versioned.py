@@ -522,33 +522,41 @@ class VersionStore:
         now = self.clock()
         cutoff = utc_literal(now - older_than)
         snaps = self.snapshots().persist()
-        history = self.history()
-        expired = V.expired_snapshots(history, snaps, cutoff).select("table_name", "snapshot_id").persist()
-        self.last_expiry = {"deleted": [], "unreferenced": []}
-        if not expired.isEmpty():
-            obsolete = [(r.table_name, r.snapshot_id) for r in expired.collect()]
-            retained = snaps.join(expired, ["table_name", "snapshot_id"], "left_anti")
-            new_roots = (
-                retained.where(F.col("parent_id").isNotNull())
-                .join(expired.withColumnRenamed("snapshot_id", "parent_id"), ["table_name", "parent_id"], "left_semi")
-                .select("table_name", "snapshot_id")
-                .persist()
-            )
-            if not new_roots.isEmpty():
-                tables = [r.table_name for r in new_roots.select("table_name").distinct().collect()]
-                data_schema = schema or self.schema(tables[0])
-                cols = data_schema.fieldNames()
-                base_rows = V.rows_at(new_roots, snaps, self.changes(None, data_schema), cols)
-                (
-                    base_rows.withColumnRenamed("snapshot_id", "_commit_snapshot_id")
-                    .write.mode("append")
-                    .partitionBy("table_name", "_commit_snapshot_id")
-                    .parquet(self._path("bases"))
+        cached = [snaps]
+        try:
+            history = self.history()
+            expired = V.expired_snapshots(history, snaps, cutoff).select("table_name", "snapshot_id").persist()
+            cached.append(expired)
+            self.last_expiry = {"deleted": [], "unreferenced": []}
+            if not expired.isEmpty():
+                obsolete = [(r.table_name, r.snapshot_id) for r in expired.collect()]
+                retained = snaps.join(expired, ["table_name", "snapshot_id"], "left_anti")
+                new_roots = (
+                    retained.where(F.col("parent_id").isNotNull())
+                    .join(expired.withColumnRenamed("snapshot_id", "parent_id"), ["table_name", "parent_id"], "left_semi")
+                    .select("table_name", "snapshot_id")
+                    .persist()
                 )
-                self._append("rebased_log", new_roots.select("table_name", "snapshot_id", utc_literal(now).alias("marked_at")))
-                obsolete += [(r.table_name, r.snapshot_id) for r in new_roots.collect()]
-            self._append("expired_log", expired.select("table_name", "snapshot_id", utc_literal(now).alias("marked_at")))
-            self._drop_obsolete(obsolete)
+                cached.append(new_roots)
+                # Collected before any log write: writing a log re-caches the frames that read it.
+                roots = [(r.table_name, r.snapshot_id) for r in new_roots.collect()]
+                if roots:
+                    tables = sorted({t for t, _ in roots})
+                    data_schema = schema or self.schema(tables[0])
+                    cols = data_schema.fieldNames()
+                    base_rows = V.rows_at(new_roots, snaps, self.changes(None, data_schema), cols)
+                    (
+                        base_rows.withColumnRenamed("snapshot_id", "_commit_snapshot_id")
+                        .write.mode("append")
+                        .partitionBy("table_name", "_commit_snapshot_id")
+                        .parquet(self._path("bases"))
+                    )
+                    self._rows("rebased_log", MARK_LOG, [(t, sid, now) for t, sid in roots])
+                self._rows("expired_log", MARK_LOG, [(t, sid, now) for t, sid in obsolete])
+                self._drop_obsolete(obsolete + roots)
+        finally:
+            for frame in cached:
+                frame.unpersist()
         return self.snapshots()
 
     # -- bulk import -------------------------------------------------------------------------------
