@@ -112,31 +112,46 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE
     return found["feature"].to_numpy(np.uint64), found["weight"].to_numpy(float)
 
 
+def toxicity_scores(texts: pa.Array, model: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """A score from 0 to 1 for each whole text; one without words scores the bias alone."""
+    names, weights = model
+    features, owners = ngram_features(texts)
+    # few features have a weight, so a small table rules out most of them at once
+    maybe = np.zeros(1 << 20, bool)
+    maybe[names >> np.uint64(12)] = True
+    kept = np.flatnonzero(maybe[features >> np.uint64(12)])
+    features, owners = features[kept], owners[kept]
+    at = np.minimum(np.searchsorted(names, features), max(len(names) - 1, 0))
+    hit = names[at] == features if len(names) else np.zeros(0, bool)
+    once = np.unique(np.stack([owners[hit], at[hit]]), axis=1)
+    total = np.bincount(once[0], weights[once[1]], minlength=len(texts)) + weights[names == BIAS].sum()
+    return 1 / (1 + np.exp(-np.clip(total, -35, 35)))
+
+
 def score_toxicity(docs: DataFrame, model: tuple[np.ndarray, np.ndarray], key: str = "doc_id") -> DataFrame:
-    """``key`` and ``score`` (0 to 1) for every row; a text without words scores the bias alone."""
+    """``key`` and ``score`` for every row."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, weights = shared.value
-        bias = weights[names == BIAS].sum()
-        maybe = np.zeros(1 << 20, bool)
-        maybe[names >> np.uint64(12)] = True
         for batch in split_batches(batches):
-            features, owners = ngram_features(batch.column("text"))
-            kept = np.flatnonzero(maybe[features >> np.uint64(12)])
-            features, owners = features[kept], owners[kept]
-            at = np.minimum(np.searchsorted(names, features), max(len(names) - 1, 0))
-            hit = names[at] == features if len(names) else np.zeros(0, bool)
-            once = np.unique(np.stack([owners[hit], at[hit]]), axis=1)
-            total = np.bincount(once[0], weights[once[1]], minlength=batch.num_rows) + bias
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(key), pa.array(1 / (1 + np.exp(-np.clip(total, -35, 35))))], names=[key, "score"]
-            )
+            scores = toxicity_scores(batch.column("text"), shared.value)
+            yield pa.RecordBatch.from_arrays([batch.column(key), pa.array(scores)], names=[key, "score"])
 
     schema = docs.select(key, F.lit(0.0).alias("score")).schema
     return docs.select(F.col(key), "text").mapInArrow(score, schema)
 
 
+def drop_toxic(docs: DataFrame, model: tuple[np.ndarray, np.ndarray], limit: float = 0.3) -> DataFrame:
+    """The rows whose text scores below ``limit``, with all their columns and without a shuffle."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in split_batches(batches):
+            yield batch.filter(pa.array(toxicity_scores(batch.column("text"), shared.value) < limit))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def held_out(remainder: int, modulus: int) -> Column:
     """Whether the CRC-32 of the id as text leaves ``remainder``; a null id is never held out."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % modulus == remainder, F.lit(False))
