@@ -11,8 +11,9 @@ prefix is unique leaves, and the rest are ranked by a longer one until the thres
    first of them can hold first occurrences.
 3. Only where different runs share an anchor are single strings ranked by their full length.
 
-Ranks are 64-bit fingerprints. A key has at most one row for each anchor of a document, so
-texts that repeat in a third of all documents spread over as many keys as they have anchors.
+Ranks are 64-bit fingerprints. Runs that equal an earlier one of their own document are settled
+where the text is read and never shuffled. So a document sends a run once however often it
+holds it, and texts found in many documents spread over as many keys as they have anchors.
 
 Documents are ordered by id, nulls first, then by a hash of the text; rows with the same id and
 text are one document. Strings never cross documents. A null text counts as empty.
@@ -65,6 +66,14 @@ def runs(texts: pa.Array, length: int) -> tuple[np.ndarray, ...]:
     return owner, low - bounds[owner], high - bounds[owner], ranks[place[first]].astype(np.int64), whole.astype(np.int64)
 
 
+def first_in_text(owner: np.ndarray, whole: np.ndarray) -> np.ndarray:
+    """Whether each run is the first of its text with its whole rank; runs come in order of place."""
+    order = np.lexsort((whole, owner))
+    first = np.ones(len(order), bool)
+    first[order[1:]] = (owner[order[1:]] != owner[order[:-1]]) | (whole[order[1:]] != whole[order[:-1]])
+    return first
+
+
 def same_document(left: DataFrame, right: DataFrame) -> Column:
     return left["doc_id"].eqNullSafe(right["doc_id"]) & left["page"].eqNullSafe(right["page"])
 
@@ -86,7 +95,9 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     def find_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in split_batches(batches):
-            owner, low, high, anchor, whole = runs(batch.column("text"), length)
+            found = runs(batch.column("text"), length)
+            sent = first_in_text(found[0], found[4])
+            owner, low, high, anchor, whole = (x[sent] for x in found)
             keys = [batch.column(c).take(pa.array(owner)) for c in ("doc_id", "page")]
             places = [pa.array(x.astype(np.int32)) for x in (low, high)]
             yield pa.RecordBatch.from_arrays(
@@ -135,6 +146,10 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                 if lows.is_valid:
                     np.add.at(steps, lows.values.to_numpy() + at, 1)
                     np.add.at(steps, highs.values.to_numpy() + at + length, -1)
+            owner, low, high, _, whole = runs(batch.column("text"), length)
+            again = ~first_in_text(owner, whole)
+            np.add.at(steps, (low + bounds[owner])[again], 1)
+            np.add.at(steps, (high + bounds[owner])[again] + length, -1)
             gone = np.cumsum(steps)[:-1] > 0
             rows = []
             for a, b in zip(bounds[:-1], bounds[1:], strict=True):
