@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -120,3 +121,21 @@ def test_leaf_paths_walks_nested_structs():
         ]
     )
     assert leaf_paths(schema) == [("a.b", "bigint"), ("a.c", "string"), ("d", "array<double>")]
+
+
+@pytest.mark.parametrize("text", ["null", "[null]", '{"a": "x\ny"}', "{", "7"])
+def test_a_single_malformed_message_shows_in_the_schema(spark, text):
+    from tributary.functions.json import infer_schema_of_column
+
+    good = [('{"a": 1}',), ('[{"a": 2}]',), ("",), (None,)]
+    assert infer_schema_of_column(spark.createDataFrame(good, "t string"), "t").fieldNames() == ["a"]
+    found = infer_schema_of_column(spark.createDataFrame([*good, (text,)], "t string"), "t")
+    assert set(found.fieldNames()) == {"a", "_corrupt_record"}
+
+
+def test_partition_folders_are_escaped(spark, tmp_path):
+    from tributary.sources.files import read_partitions
+
+    rows = spark.createDataFrame([("Home/Kitchen", 1), ("Toys", 2)], "category string, n int")
+    rows.write.partitionBy("category").parquet(f"{tmp_path}/t")
+    assert [tuple(r) for r in read_partitions(spark, f"{tmp_path}/t", "category", ["Home/Kitchen"]).collect()] == [(1, "Home/Kitchen")]

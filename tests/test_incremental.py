@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
 from collections import Counter
 
 import tempfile
@@ -139,3 +140,32 @@ def test_missing_or_null_checkpoint_exports_from_the_start(spark):
         cps = checkpoints(spark, rows)
         sink = TopicSource("parquet", fresh_path(spark, "sink"))
         assert export_increment(table, cps, "person", sink, "person", utc(2024, 3, 5)).count() == 1
+
+
+def test_a_run_that_wrote_a_part_is_completed(spark, sf0001):
+    src, pieces = split_log(spark, sf0001, 1)
+    pq.write_table(pieces[0][1], pieces[0][0])
+    root, source = fresh_path(spark, "incremental"), TopicSource("parquet", src)
+    whole, part, offsets = f"{root}/whole", f"{root}/part", f"{root}/offsets"
+    spark.createDataFrame([], OFFSETS_SCHEMA).write.parquet(offsets)
+    run = ingest_increment(spark, source, EVENTS["person"], whole, offsets)
+    spark.read.parquet(whole).limit(10).write.partitionBy("_run", "year", "month", "day", "hour").parquet(part)
+    spark.read.parquet(offsets).where("status = 'planned'").write.parquet(f"{root}/retry")
+    assert ingest_increment(spark, source, EVENTS["person"], part, f"{root}/retry") == run
+    expected = Counter(normalized(bf.bronze_person_rows(sf0001)))
+    assert Counter(normalized(spark.read.parquet(part).select(*BRONZE).collect())) == expected
+
+
+@pytest.mark.parametrize("zone", ["America/Sao_Paulo", "Asia/Tokyo"])
+def test_export_bound_in_any_time_zone(spark, monkeypatch, zone):
+    rows = [(str(i), "n", "M", utc(2024, 3, 1) + dt.timedelta(hours=i)) for i in range(10)]
+    table = spark.createDataFrame(rows, "ID string, Nome string, Sexo string, timestamp timestamp")
+    cps = checkpoints(spark, [("person", utc(2024, 3, 1, 2))])
+    monkeypatch.setenv("TZ", zone)
+    time.tzset()
+    try:
+        sink = TopicSource("parquet", fresh_path(spark, "sink"))
+        assert {r.ID for r in export_increment(table, cps, "person", sink, "person", utc(2024, 3, 1, 5)).collect()} == {"3", "4", "5"}
+    finally:
+        monkeypatch.undo()
+        time.tzset()

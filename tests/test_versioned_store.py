@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
 import random
 from collections import Counter
 from decimal import Decimal
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tributary.operators.tables import AmbiguousMergeSource
+from tributary.operators import versions as V
 from tributary.operators.versioned import VersionStore
 from tributary.plans.events import REVIEW_SCHEMA
 from tributary.plans.reports import REPORT_SCHEMA, REPORT_TABLE, refresh_report
@@ -40,13 +42,13 @@ def review(review_id, customer_id, rating, headline, category="Industrial_Suppli
     )
 
 
-# The five reviews added in the report walkthrough (made-up rows for the test).
+# Five reviews made up for the test; their ratings average 3.8.
 ADDED = [
-    review("ISB35E4556F144", 12345689, 5, "Five Stars"),
-    review("IS4392CD4C3C4", 78901234, 3, "nice one, but it broke some days later"),
-    review("IS97B103F8B24C", 12345123, 2, "Two Stars"),
-    review("ISAB4268D46F3X", 23000093, 5, "Super great"),
-    review("ISAB4268137V2Y", 89874312, 4, "Great, but a little bit expensive"),
+    review("TST-0001", 501, 5, "Holds paint well"),
+    review("TST-0002", 502, 3, "Lid came loose"),
+    review("TST-0003", 503, 2, "Smaller than shown"),
+    review("TST-0004", 504, 5, "Quiet and quick"),
+    review("TST-0005", 505, 4, "Good, slow delivery"),
 ]
 SEED_REPORT = [
     (1240, Decimal("4.20729367860598"), "Camera"),
@@ -74,7 +76,7 @@ def test_report_walkthrough_exact_values(spark):
 
     st.update(
         "reviews",
-        (F.col("customer_id") == F.lit(78901234)) & (F.col("review_id") == F.lit("IS4392CD4C3C4")),
+        (F.col("customer_id") == F.lit(502)) & (F.col("review_id") == F.lit("TST-0002")),
         {"star_rating": F.lit(5), "review_headline": F.lit("very good")},
     )
     assert st.read("reviews").agg(F.avg("star_rating")).first()[0] == pytest.approx(4.2)
@@ -232,3 +234,58 @@ def test_filtered_replay_equals_filtering_the_replayed_rows(spark):
     keys = spark.createDataFrame([("a",), ("d",), (None,), ("zz",)], "k string")
     expected = Counter(tuple(r) for r in everything.join(keys, "k", "left_semi").collect())
     assert Counter(tuple(r) for r in st.read_matching("t", keys, ["k"]).collect()) == expected
+
+
+def test_expiry_keeps_tables_of_different_schemas(spark):
+    now = [dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)]
+    st = VersionStore(spark, fresh_path(spark, "test-store"), clock=lambda: now[0]).initialize()
+    tables = {"a": ("k long, v string", [(1, "x"), (2, None)]), "b": ("name string, score double", [("keep me", 2.5), ("me too", 3.5)])}
+    for name, (schema, rows) in tables.items():
+        st.create(name, spark.createDataFrame(rows[:1], schema))
+    now[0] += dt.timedelta(minutes=5)
+    for name, (schema, rows) in tables.items():
+        st.append(name, spark.createDataFrame(rows[1:], schema))
+    now[0] += dt.timedelta(days=3)
+    later = VersionStore(spark, st.root, clock=lambda: now[0])
+    later.expire()
+    for name, (_, rows) in tables.items():
+        assert sorted(map(tuple, later.read(name).collect())) == sorted(rows)
+    # another process deletes nothing, but every run lists what can go
+    listed = later.last_expiry["unreferenced"]
+    assert len(listed) == 4 and later.last_expiry["deleted"] == []
+    again = VersionStore(spark, st.root, clock=lambda: now[0])
+    again.expire()
+    assert again.last_expiry["unreferenced"] == listed
+
+
+@pytest.mark.parametrize("zone", ["America/New_York", "Asia/Tokyo", "America/Sao_Paulo"])
+def test_current_snapshot_in_any_time_zone(spark, monkeypatch, zone):
+    monkeypatch.setenv("TZ", zone)
+    time.tzset()
+    try:
+        # the clocks of New York go back between the two commits
+        times = iter([dt.datetime(2024, 11, 3, 5, 50, tzinfo=dt.timezone.utc), dt.datetime(2024, 11, 3, 6, 10, tzinfo=dt.timezone.utc)])
+        st = VersionStore(spark, fresh_path(spark, "test-store"), clock=lambda: next(times)).initialize()
+        st.create("t", spark.createDataFrame([(1,)], "k long"))
+        st.append("t", spark.createDataFrame([(2,)], "k long"))
+        assert st.read("t").count() == 2
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+
+
+def test_counts_of_a_long_history(spark):
+    n = 3000
+    snapshots = spark.range(n).selectExpr("'t' AS table_name", "id AS snapshot_id", "nullif(id - 1, -1) AS parent_id")
+    chain = V.ancestry(spark.createDataFrame([("t", n - 1)], "table_name string, snapshot_id long"), snapshots)
+    assert chain.count() == n and chain.agg(F.max("depth")).first()[0] == n - 1
+
+
+def test_deleting_an_absent_row_counts_as_nothing(spark):
+    snapshots = spark.createDataFrame([("t", 1, None), ("t", 2, 1)], "table_name string, snapshot_id long, parent_id long")
+    changes = spark.createDataFrame(
+        [("t", 1, "INSERT", "a"), ("t", 1, "INSERT", "b"), ("t", 2, "DELETE", "c"), ("t", 2, "DELETE", "b")],
+        "table_name string, _commit_snapshot_id long, _change_type string, k string",
+    )
+    counts = {r.snapshot_id: r.row_count for r in V.row_counts(snapshots, changes, ["k"]).collect()}
+    assert counts == {1: 2, 2: 1}

@@ -113,8 +113,13 @@ def infer_schema_of_column(df: DataFrame, text: str, staging_path: str | None =
     Python RDDs; the JVM reader is called directly so the payloads never leave the JVM
     and are not copied. Where that is unavailable the texts are staged under
     ``staging_path`` and read back. Case-sensitive field names, as in ``infer_schema``.
+    ``_corrupt_record`` is a field exactly if ``is_undecodable`` holds for some text.
     """
     spark = df.sparkSession
+    undecodable = is_undecodable(text)
+    if not df.where(undecodable).isEmpty():
+        rest = infer_schema_of_column(df.where(~undecodable), text, staging_path)
+        return T.StructType([T.StructField("_corrupt_record", T.StringType()), *[f for f in rest.fields if f.name != "_corrupt_record"]])
     lines = df.where(F.col(text).isNotNull()).select(F.regexp_replace(F.col(text), r"[\r\n]", " ").alias("value"))
     previous = spark.conf.get("spark.sql.caseSensitive")
     spark.conf.set("spark.sql.caseSensitive", "true")

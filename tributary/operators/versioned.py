@@ -31,6 +31,7 @@ from pyspark.sql import types as T
 from tributary.functions.time import utc_literal
 from tributary.operators import versions as V
 from tributary.operators.tables import assign_where, merge_frames
+from tributary.sources.files import partition_value
 
 SNAPSHOT_LOG = T.StructType(
     [
@@ -65,15 +66,6 @@ PROPERTIES = T.StructType(
 )
 
 
-# Characters Spark escapes as %XX in partition directory names (besides control characters).
-PATH_SPECIAL = set('"#%\'*/:=?\\\x7f{[]^')
-
-
-def partition_value(value: str) -> str:
-    """A value as Spark writes it in a ``column=value`` directory name."""
-    return "".join(f"%{ord(c):02X}" if c in PATH_SPECIAL or ord(c) < 32 else c for c in value)
-
-
 def chain_of(parents: Mapping[int, int | None], snapshot_id: int) -> list[int]:
     """Follow parent links from ``snapshot_id`` while the parent is a retained snapshot."""
     out, seen = [snapshot_id], {snapshot_id}
@@ -217,7 +209,7 @@ class VersionStore:
             parents, hist, _ = self._meta[table]
             return parents, hist
         own = F.col("table_name") == F.lit(table)
-        none_ts = F.lit(None).cast("timestamp")
+        none_ts = F.lit(None).cast("long")
         none_id = F.lit(None).cast("long")
         rows = (
             self._read("snapshot_log", SNAPSHOT_LOG)
@@ -226,7 +218,7 @@ class VersionStore:
             .unionByName(
                 self._read("history_log", HISTORY_LOG)
                 .where(own)
-                .select(F.lit("h").alias("kind"), "snapshot_id", none_id.alias("parent_id"), F.col("made_current_at").alias("at"))
+                .select(F.lit("h").alias("kind"), "snapshot_id", none_id.alias("parent_id"), F.unix_micros("made_current_at").alias("at"))
             )
             .unionByName(
                 self._read("expired_log", MARK_LOG).where(own).select(F.lit("e").alias("kind"), "snapshot_id", none_id.alias("parent_id"), none_ts.alias("at"))
@@ -380,12 +372,12 @@ class VersionStore:
     def _drop_obsolete(self, pairs: list[tuple[str, int]]) -> None:
         """Delete change folders that no retained snapshot reads.
 
-        Only folders this store instance wrote are deleted; folders from earlier runs
-        are listed in ``last_expiry["unreferenced"]`` for the operator to remove.
+        Only folders this store instance wrote are deleted. Those of earlier runs stay
+        listed by ``unreferenced_folders`` until someone removes them.
         """
         jvm = self.spark.sparkContext._jvm
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        deleted, unreferenced = [], []
+        deleted = []
         for table, sid in pairs:
             folder = self._change_dir(table, sid)
             if (table, sid) in self._written:
@@ -393,9 +385,7 @@ class VersionStore:
                 path.getFileSystem(conf).delete(path, True)
                 self._written.discard((table, sid))
                 deleted.append(folder)
-            else:
-                unreferenced.append(folder)
-        self.last_expiry = {"deleted": deleted, "unreferenced": unreferenced}
+        self.last_expiry = {"deleted": deleted, "unreferenced": []}
 
     def _log_commit(self, table: str, snapshot_id: int, parent: int | None, operation: str, summary: Mapping[str, str]) -> None:
         at = self.clock()
@@ -509,6 +499,21 @@ class VersionStore:
         finally:
             wanted.unpersist()
 
+    def _by_schema(self, tables: list[str], schema: T.StructType | None) -> list[tuple[T.StructType, list[str]]]:
+        """The tables in groups that share a schema; all in one group if ``schema`` is given."""
+        if schema is not None:
+            return [(schema, tables)] if tables else []
+        groups: dict[str, list[str]] = {}
+        for table in tables:
+            groups.setdefault(self.schema(table).json(), []).append(table)
+        return [(self.schema(names[0]), names) for names in groups.values()]
+
+    def unreferenced_folders(self) -> list[str]:
+        """Change folders that no retained snapshot reads, from the logs of all runs on this root."""
+        gone = self._read("expired_log", MARK_LOG).union(self._read("rebased_log", MARK_LOG)).select("table_name", "snapshot_id").distinct()
+        pairs = sorted((r.table_name, r.snapshot_id) for r in gone.collect())
+        return self._existing([self._change_dir(t, s) for t, s in pairs])
+
     def expire(self, older_than: timedelta = timedelta(hours=24), schema: T.StructType | None = None) -> DataFrame:
         """Expire snapshots committed before now minus ``older_than``, except current ones.
 
@@ -540,20 +545,23 @@ class VersionStore:
                 cached.append(new_roots)
                 # Collected before any log write: writing a log re-caches the frames that read it.
                 roots = [(r.table_name, r.snapshot_id) for r in new_roots.collect()]
-                if roots:
-                    tables = sorted({t for t, _ in roots})
-                    data_schema = schema or self.schema(tables[0])
-                    cols = data_schema.fieldNames()
-                    base_rows = V.rows_at(new_roots, snaps, self.changes(None, data_schema), cols)
+                for data_schema, tables in self._by_schema(sorted({t for t, _ in roots}), schema):
+                    own = F.col("table_name").isin(tables)
+                    base_rows = V.rows_at(
+                        new_roots.where(own), snaps.where(own), self.changes(None, data_schema).where(own), data_schema.fieldNames()
+                    )
                     (
                         base_rows.withColumnRenamed("snapshot_id", "_commit_snapshot_id")
+                        .hint("rebalance", "table_name", "_commit_snapshot_id")
                         .write.mode("append")
                         .partitionBy("table_name", "_commit_snapshot_id")
                         .parquet(self._path("bases"))
                     )
+                if roots:
                     self._rows("rebased_log", MARK_LOG, [(t, sid, now) for t, sid in roots])
                 self._rows("expired_log", MARK_LOG, [(t, sid, now) for t, sid in obsolete])
                 self._drop_obsolete(obsolete + roots)
+            self.last_expiry["unreferenced"] = self.unreferenced_folders()
         finally:
             for frame in cached:
                 frame.unpersist()
@@ -567,6 +575,7 @@ class VersionStore:
         self._append("history_log", history_log.select(*[F.col(f.name).cast(f.dataType) for f in HISTORY_LOG.fields]))
         (
             changes.select("table_name", "_commit_snapshot_id", "_change_type", *data_schema.fieldNames())
+            .hint("rebalance", "table_name", "_commit_snapshot_id")
             .write.mode("append")
             .partitionBy("table_name", "_commit_snapshot_id")
             .parquet(self._path("changes"))

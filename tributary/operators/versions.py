@@ -8,21 +8,20 @@ A versioned table is described by
   the data columns.
 
 The rows at snapshot S are a multiset: the rows at S's parent, plus S's inserts, minus
-S's deletes. Everything here is a DataFrame or SQL job; walking parent links is a
-recursive query that Spark iterates itself.
+S's deletes. Everything here is a DataFrame or SQL job.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tributary.session import checkpoint_root
+
 INSERT = "INSERT"
 DELETE = "DELETE"
-MAX_ANCESTRY_DEPTH = 100_000
 
 
 def current_snapshots(history: DataFrame, snapshots: DataFrame, at: Column | None = None) -> DataFrame:
@@ -50,42 +49,27 @@ def ancestry(targets: DataFrame, snapshots: DataFrame, include_unlisted_start: b
     """Every ancestor of each target: ``table_name, snapshot_id, ancestor_id, depth``.
 
     ``targets`` holds ``table_name, snapshot_id``. Depth 0 is the target itself; the walk
-    follows ``parent_id`` until a null parent or a snapshot that is not listed. It is a
-    recursive common table expression, so Spark iterates the join level by level
-    itself and the plan does not grow with the depth of the history.
+    follows ``parent_id`` until a null parent or a snapshot that is not listed. Each round
+    doubles the length of the jumps, so their number grows with the logarithm of the depth.
     """
-    spark = targets.sparkSession
-    tag = uuid.uuid4().hex[:10]
-    t_view, e_view = f"_anc_targets_{tag}", f"_anc_links_{tag}"
+    checkpoint_root(targets.sparkSession)
     start = targets.select("table_name", "snapshot_id")
     if not include_unlisted_start:
         start = start.join(snapshots.select("table_name", "snapshot_id"), ["table_name", "snapshot_id"], "left_semi")
-    start.createOrReplaceTempView(t_view)
-    # Parent links whose parent is itself listed, joined once, so each level is one join.
-    listed = snapshots.select("table_name", F.col("snapshot_id").alias("parent_id")).distinct()
-    links = (
-        snapshots.select("table_name", "snapshot_id", "parent_id")
-        .where(F.col("parent_id").isNotNull())
-        .join(listed, ["table_name", "parent_id"], "left_semi")
-        .distinct()
-        .persist()
-    )
-    links.createOrReplaceTempView(e_view)
-    chain = spark.sql(
-        f"""
-        WITH RECURSIVE chain(table_name, snapshot_id, ancestor_id, depth)
-        MAX RECURSION LEVEL {MAX_ANCESTRY_DEPTH} AS (
-          SELECT table_name, snapshot_id, snapshot_id, 0 FROM {t_view}
-          UNION ALL
-          SELECT c.table_name, c.snapshot_id, l.parent_id, c.depth + 1
-          FROM chain c JOIN {e_view} l ON l.table_name = c.table_name AND l.snapshot_id = c.ancestor_id
-        )
-        SELECT table_name, snapshot_id, ancestor_id, depth FROM chain
-        """
-    ).persist()
-    # The chain feeds several branches of the callers' plans; materialize it once.
-    chain.count()
-    links.unpersist()
+    listed = snapshots.select("table_name", F.col("snapshot_id").alias("to")).distinct()
+    links = snapshots.select("table_name", F.col("snapshot_id").alias("from"), F.col("parent_id").alias("to")).distinct()
+    jumps = links.join(listed, ["table_name", "to"], "left_semi").select("table_name", "from", "to").checkpoint()
+    chain = start.select("*", F.col("snapshot_id").alias("ancestor_id"), F.lit(0).alias("depth")).checkpoint()
+    length, most = 1, jumps.count()
+    while not jumps.isEmpty():
+        if length > most:
+            raise ValueError("a snapshot is its own ancestor")
+        further = chain.withColumnRenamed("ancestor_id", "from").join(jumps, ["table_name", "from"])
+        further = further.select("table_name", "snapshot_id", "to", F.col("depth") + length)
+        chain = chain.union(further).checkpoint()
+        onward = jumps.select("table_name", F.col("from").alias("to"), F.col("to").alias("_next"))
+        jumps = jumps.join(onward, ["table_name", "to"]).select("table_name", "from", F.col("_next").alias("to")).checkpoint()
+        length *= 2
     return chain
 
 
@@ -150,20 +134,22 @@ def roots_of(chain: DataFrame, snapshots: DataFrame) -> DataFrame:
     )
 
 
-def net_changes(changes: DataFrame) -> DataFrame:
-    """Row-count change of each snapshot: inserts minus deletes."""
-    return changes.groupBy("table_name", "_commit_snapshot_id").agg(F.sum(_signed(changes)).alias("_net"))
-
+def row_counts(snapshots: DataFrame, changes: DataFrame, data_cols: Sequence[str]) -> DataFrame:
+    """Rows each table held at each snapshot, as replaying its changes gives them.
 
-def row_counts(snapshots: DataFrame, changes: DataFrame) -> DataFrame:
-    """Rows each table held at each snapshot: the sum of net changes along its ancestry."""
+    Rows that no change of the table deletes are only counted, once per commit; the others
+    are replayed, since a delete of an absent row removes nothing.
+    """
     chain = ancestry(all_snapshots(snapshots), snapshots)
-    net = net_changes(changes).withColumnRenamed("_commit_snapshot_id", "ancestor_id")
-    return (
-        chain.join(net, ["table_name", "ancestor_id"], "left")
-        .groupBy("table_name", "snapshot_id")
-        .agg(F.coalesce(F.sum("_net"), F.lit(0)).cast("long").alias("row_count"))
+    key = ["table_name", "_h"]
+    hashed = changes.withColumn("_h", F.xxhash64(*data_cols))
+    deleted = hashed.where(F.col("_change_type") == F.lit(DELETE)).select(*key).distinct()
+    added = hashed.join(deleted, key, "left_anti").groupBy("table_name", F.col("_commit_snapshot_id").alias("ancestor_id")).agg(F.count("*").alias("_rows"))
+    replayed = rows_from_chain(chain, hashed.join(deleted, key, "left_semi"), data_cols)
+    parts = chain.join(added, ["table_name", "ancestor_id"]).select("table_name", "snapshot_id", "_rows").union(
+        replayed.groupBy("table_name", "snapshot_id").agg(F.count("*").alias("_rows"))
     )
+    return parts.groupBy("table_name", "snapshot_id").agg(F.sum("_rows").alias("row_count"))
 
 
 def multiset_diff(before: DataFrame, after: DataFrame, key_cols: Sequence[str], data_cols: Sequence[str]) -> DataFrame:

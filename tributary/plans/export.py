@@ -4,16 +4,16 @@
   checkpoint and moves the checkpoint only after publishing succeeded (at-least-once).
 * ``ingest_increment`` appends the topic messages after the stored per-partition
   offsets. Each run writes its planned offset ranges before its data and marks them
-  done after, so a retried run re-reads exactly its own ranges and, finding its data
-  already committed, does not write it twice.
+  done after. A retried run re-reads exactly its own ranges and adds only the records
+  that the failed one had not written.
 """
 
 from __future__ import annotations
 
 import hashlib
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,7 +25,7 @@ from tributary.plans.events import EVENTS, PERSON_SCHEMA, EventSpec
 from tributary.plans.ingest import BRONZE_ORDER, bronze_records, ingest_event, topic_source
 from tributary.session import fresh_path, new_workspace, read_table
 from tributary.sources.files import distribute_for_write
-from tributary.sources.topics import TopicSource, read_topic, write_topic
+from tributary.sources.topics import TopicSource, read_topic, read_topic_after, write_topic
 
 CHECKPOINT_SCHEMA = T.StructType(
     [T.StructField("tablename", T.StringType()), T.StructField("dtintegration", T.TimestampType())]
@@ -33,11 +33,14 @@ CHECKPOINT_SCHEMA = T.StructType(
 
 
 def export_bound(checkpoints: DataFrame, tablename: str):
-    """The table's checkpoint time; None when missing or null; several entries are an error."""
+    """The table's checkpoint time in UTC; None when missing or null; several entries are an error."""
+    # As a number, because a collected timestamp is in the driver's time zone and doesn't say so.
+    micros = checkpoints.withColumn("dtintegration", F.unix_micros("dtintegration"))
     try:
-        return single_value(checkpoints, F.col("tablename") == F.lit(tablename), "dtintegration")
+        found = single_value(micros, F.col("tablename") == F.lit(tablename), "dtintegration")
     except AmbiguousLookup:
         raise AmbiguousLookup(f"export checkpoint of {tablename!r} is duplicated; nothing exported") from None
+    return None if found is None else datetime(1970, 1, 1, tzinfo=timezone.utc) + timedelta(microseconds=found)
 
 
 def partition_time_filter(df: DataFrame, lo: datetime | None, hi: datetime) -> DataFrame:
@@ -67,8 +70,6 @@ def export_increment(
     """
     spark = table.sparkSession
     lo = export_bound(spark.table(checkpoints_table), tablename)
-    if lo is not None and lo.tzinfo is None:
-        lo = lo.replace(tzinfo=timezone.utc)
     rows = table
     if set(PART_COLUMNS) <= set(table.columns):
         rows = partition_time_filter(rows, lo, run_time)
@@ -97,6 +98,15 @@ def _run_id(starts: list[tuple]) -> str:
     return hashlib.sha256(text.encode()).hexdigest()[:24]
 
 
+def unwritten(records: DataFrame, written: DataFrame) -> DataFrame:
+    """The records that ``written`` lacks, copy for copy: a capture may hold a message twice."""
+    place = ["_partition", "_offset", "_place"]
+    counts = written.groupBy(*place).agg(F.count("*").alias("_written"))
+    numbered = records.withColumn("_copy", F.row_number().over(Window.partitionBy(*place).orderBy(*place)))
+    missing = numbered.join(counts, place, "left").where(F.col("_copy") > F.coalesce("_written", F.lit(0)))
+    return missing.select(*records.columns)
+
+
 def ingest_increment(spark: SparkSession, source: TopicSource, spec: EventSpec, table_path: str, offsets_path: str) -> str:
     """Append the event's messages after the stored offsets to the bronze dataset at ``table_path``.
 
@@ -114,32 +124,33 @@ def ingest_increment(spark: SparkSession, source: TopicSource, spec: EventSpec,
         bounds = pending
     else:
         stored = done.groupBy("topic", "partition").agg(F.max("end_offset").alias("start_offset"))
-        latest = read_topic(spark, source, spec.topic).groupBy("topic", "partition").agg(F.max("offset").alias("end_offset"))
-        bounds = (
-            latest.join(stored, ["topic", "partition"], "left")
-            .withColumn("start_offset", F.coalesce("start_offset", F.lit(-1).cast("long")))
-            .where(F.col("end_offset") > F.col("start_offset"))
-            .select("topic", "partition", "start_offset", "end_offset")
-            .collect()
-        )
+        known = {r.partition: r.start_offset for r in stored.where(F.col("topic") == F.lit(spec.topic)).collect()}
+        latest = {
+            r.partition: r.end_offset
+            for r in read_topic_after(spark, source, spec.topic, known).groupBy("partition").agg(F.max("offset").alias("end_offset")).collect()
+        }
+        # Idle partitions keep equal ends: a broker wants an offset for each partition.
+        bounds = [
+            Row(topic=spec.topic, partition=p, start_offset=known.get(p, -1), end_offset=latest.get(p, known.get(p, -1)))
+            for p in sorted(known.keys() | latest.keys())
+        ] if latest else []
         if not bounds:
             return ""
         run_id = _run_id([(b.topic, b.partition, b.start_offset) for b in bounds])
         plan = [(run_id, "planned", b.topic, b.partition, b.start_offset, b.end_offset) for b in bounds]
         spark.createDataFrame(plan, OFFSETS_SCHEMA).coalesce(1).write.mode("append").parquet(offsets_path)
-    already = _has_data(spark, table_path) and (
-        spark.read.parquet(table_path).where(F.col("_run") == F.lit(run_id)).limit(1).count() > 0
+    ranges = {b.partition: (b.start_offset, b.end_offset) for b in bounds}
+    msgs = read_topic(spark, source, spec.topic, ranges)
+    records = bronze_records(msgs, spec, extra=["partition", "offset"], position="_place")
+    records = records.withColumnRenamed("partition", "_partition").withColumnRenamed("offset", "_offset")
+    if pending and _has_data(spark, f"{table_path}/_run={run_id}"):
+        records = unwritten(records, spark.read.parquet(f"{table_path}/_run={run_id}"))
+    (
+        distribute_for_write(records.withColumn("_run", F.lit(run_id)), PART_COLUMNS)
+        .write.mode("append")
+        .partitionBy("_run", *PART_COLUMNS)
+        .parquet(table_path)
     )
-    if not already:
-        ranges = {b.partition: (b.start_offset, b.end_offset) for b in bounds}
-        msgs = read_topic(spark, source, spec.topic, ranges)
-        records = bronze_records(msgs, spec).withColumn("_run", F.lit(run_id))
-        (
-            distribute_for_write(records, PART_COLUMNS)
-            .write.mode("append")
-            .partitionBy(*PART_COLUMNS)
-            .parquet(table_path)
-        )
     marks = [(run_id, "done", b.topic, b.partition, b.start_offset, b.end_offset) for b in bounds]
     spark.createDataFrame(marks, OFFSETS_SCHEMA).coalesce(1).write.mode("append").parquet(offsets_path)
     return run_id

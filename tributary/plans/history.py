@@ -119,7 +119,7 @@ def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows each table held at each snapshot."""
     snapshots, _, changes = _logs(spark, data_dir)
-    counts = V.row_counts(snapshots, changes)
+    counts = V.row_counts(snapshots, changes, DATA_COLUMNS)
     return snapshots.select("table_name", "snapshot_id", "operation").join(counts, ["table_name", "snapshot_id"], "left").select(
         "table_name", "snapshot_id", "operation", F.coalesce("row_count", F.lit(0)).cast("long").alias("row_count")
     )
@@ -299,15 +299,10 @@ current_root AS (
 )
 
 SNAPSHOT_ROW_COUNTS_SQL = f"""
-WITH RECURSIVE {_CHAIN_SQL.format(start="snapshot_log")},
-net AS (SELECT table_name, _commit_snapshot_id,
-               sum(CASE WHEN _change_type = 'DELETE' THEN -1 ELSE 1 END) AS n
-        FROM review_changelog GROUP BY ALL)
-SELECT s.table_name, s.snapshot_id, s.operation,
-       CAST(coalesce((SELECT sum(n) FROM chain c JOIN net ON net.table_name = c.table_name
-                      AND net._commit_snapshot_id = c.ancestor_id
-                      WHERE c.table_name = s.table_name AND c.snapshot_id = s.snapshot_id), 0) AS BIGINT) AS row_count
-FROM snapshot_log s
+WITH held AS ({ROWS_AT_EVERY_SNAPSHOT_SQL})
+SELECT s.table_name, s.snapshot_id, s.operation, count(h.table_name) AS row_count
+FROM snapshot_log s LEFT JOIN held h ON h.table_name = s.table_name AND h.snapshot_id = s.snapshot_id
+GROUP BY ALL
 """
 
 FIRST_TO_CURRENT_DIFF_SQL = f"""

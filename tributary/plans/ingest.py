@@ -34,19 +34,20 @@ def decode_event(messages: DataFrame, spec: EventSpec, keep: list[str] | None =
     return records
 
 
-def bronze_records(messages: DataFrame, spec: EventSpec, extra: list[str] | None = None) -> DataFrame:
+def bronze_records(messages: DataFrame, spec: EventSpec, extra: list[str] | None = None, position: str | None = None) -> DataFrame:
     """Decoded records with ``timestamp`` and its UTC year, month, day and hour.
 
     The event time is the payload's ``time_field`` when the spec names one, else the
-    envelope timestamp. ``extra`` envelope columns are carried after the parts.
+    envelope timestamp. ``extra`` envelope columns are carried after the parts, then, if
+    ``position`` names it, the record's place within its message.
     """
     extra = extra or []
     keep = ["timestamp", *[c for c in extra if c != "timestamp"]]
-    records = decode_event(messages, spec, keep=keep)
+    records = decode_event(messages, spec, keep=keep, position=position)
     if spec.time_field:
         records = records.withColumn("timestamp", F.col(spec.time_field).cast("timestamp"))
     cols = [*spec.columns, "timestamp"]
-    return records.withColumns(utc_parts("timestamp")).select(*cols, *PART_COLUMNS, *[c for c in extra if c != "timestamp"])
+    return records.withColumns(utc_parts("timestamp")).select(*cols, *PART_COLUMNS, *keep[1:], *([position] if position else []))
 
 
 def replace_partitioned_table(df: DataFrame, table: str, partition_by: list[str] = PART_COLUMNS) -> None:

@@ -8,9 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
+# Characters Spark escapes as %XX in partition directory names (besides control characters).
+PATH_SPECIAL = set('"#%\'*/:=?\\\x7f{[]^')
+
+
+def partition_value(value: str) -> str:
+    """A value as Spark writes it in a ``column=value`` directory name."""
+    return "".join(f"%{ord(c):02X}" if c in PATH_SPECIAL or ord(c) < 32 else c for c in value)
+
+
 def partition_dir(base_path: str, column: str, value: str) -> str:
     """Hive-style directory of one partition value."""
-    return f"{base_path.rstrip('/')}/{column}={value}"
+    return f"{base_path.rstrip('/')}/{column}={partition_value(value)}"
 
 
 def read_partitions(
@@ -33,36 +42,12 @@ def read_partitions(
     return reader.parquet(*dirs)
 
 
-SMALL_WRITE_PARTITIONS = 4
-
-
-def estimated_bytes(df: DataFrame) -> int | None:
-    """Catalyst's size estimate of ``df``'s optimized plan, or None when unavailable."""
-    try:
-        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    except Exception:
-        return None
-
-
 def distribute_for_write(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Group rows by the partition columns ahead of a partitioned write.
 
-    Large inputs get the rebalance hint: adaptive execution then sizes tasks from the
-    real shuffle data and splits a partition value that holds a large share of the rows
-    (a hot hour) over several tasks. Adaptive execution would also merge a small input
-    into a single task that creates every partition's file one after another, so an
-    input estimated below ``SMALL_WRITE_PARTITIONS`` advisory-sized partitions is instead
-    hashed over the cluster's cores: whatever its skew, no task can then receive more
-    than that bound, however large the cluster.
+    Adaptive execution sizes the tasks from the data that was shuffled and splits a
+    partition value that holds a large share of the rows (a hot hour) over several tasks.
     """
-    spark = df.sparkSession
-    parallelism = spark.sparkContext.defaultParallelism
-    advisory = spark.sparkContext._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(
-        spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64m")
-    )
-    size = estimated_bytes(df)
-    if size is not None and size <= advisory * SMALL_WRITE_PARTITIONS:
-        return df.repartition(parallelism, *columns)
     return df.hint("rebalance", *columns)
 
 

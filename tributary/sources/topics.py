@@ -83,6 +83,22 @@ def read_topic(
     return msgs.where((F.col("offset") > F.lit(lo)) & (F.col("offset") <= F.lit(hi))).where(exact)
 
 
+def read_topic_after(spark: SparkSession, source: TopicSource, topic: str, after: Mapping[int, int]) -> DataFrame:
+    """Messages of ``topic`` after the given offset of each partition.
+
+    Of a captured log, partitions not named are read from their start. A broker starts at the
+    offsets, so ``after`` must name every partition, with -1 for a new one, or none at all.
+    """
+    if source.format == "kafka" and after:
+        starts = json.dumps({topic: {str(p): offset + 1 for p, offset in after.items()}})
+        options = {**source.options, "startingOffsets": starts, "endingOffsets": "latest"}
+        return read_topic(spark, TopicSource(source.format, source.path, options), topic)
+    seen = F.lit(False)
+    for p, offset in after.items():
+        seen = seen | ((F.col("partition") == F.lit(p)) & (F.col("offset") <= F.lit(offset)))
+    return read_topic(spark, source, topic).where(~seen)
+
+
 def read_topic_stream(
     spark: SparkSession, source: TopicSource, topics: list[str] | None, max_files_per_trigger: int | None = None
 ) -> DataFrame:

@@ -18,6 +18,9 @@ from tributary.plans.ingest import BRONZE_ORDER, bronze_records, hourly_record_c
 from tributary.session import fresh_path
 from tributary.sources.topics import POSITION, TopicSource, read_topic_stream
 
+#: Tasks that share the writing of an hour's messages in a micro-batch, and so its files.
+HOUR_WRITERS = 4
+
 
 def start_event_stream(
     spark: SparkSession,
@@ -35,9 +38,10 @@ def start_event_stream(
     """
     spec = event_spec(event)
     messages = read_topic_stream(spark, source, [spec.topic], max_files_per_trigger)
-    # Each micro-batch is bounded by the trigger, so hashing its hours over the cores
-    # keeps one task from writing every hour's file of the batch.
-    records = bronze_records(messages, spec).repartition(spark.sparkContext.defaultParallelism, *PART_COLUMNS)
+    # A live batch is nearly all one hour, so each hour is dealt to several writers.
+    records = bronze_records(messages, spec)
+    writer_number = F.pmod(F.xxhash64(*records.columns), F.lit(HOUR_WRITERS))
+    records = records.repartition(spark.sparkContext.defaultParallelism, *PART_COLUMNS, writer_number)
     writer = (
         records.writeStream.format("parquet")
         .outputMode("append")
