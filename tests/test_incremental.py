@@ -17,7 +17,7 @@ from tests import brute_force as bf
 from tests.conftest import normalized
 from tributary.operators.relational import AmbiguousLookup
 from tributary.plans.events import EVENTS, PERSON_SCHEMA
-from tributary.plans.export import CHECKPOINT_SCHEMA, OFFSETS_SCHEMA, export_increment, ingest_increment
+from tributary.plans.export import CHECKPOINT_SCHEMA, OFFSETS_SCHEMA, export_increment, publish_range, ingest_increment
 from tributary.plans.ingest import BRONZE_ORDER
 from tributary.session import fresh_path
 from tributary.sources.topics import TopicSource
@@ -169,3 +169,12 @@ def test_export_bound_in_any_time_zone(spark, monkeypatch, zone):
     finally:
         monkeypatch.undo()
         time.tzset()
+
+
+def test_replay_publishes_a_range_and_nothing_else(spark):
+    rows = [(str(i), "n", "M", utc(2024, 3, 1) + dt.timedelta(hours=i)) for i in range(6)]
+    table = spark.createDataFrame(rows, "ID string, Nome string, Sexo string, timestamp timestamp")
+    sink = TopicSource("parquet", fresh_path(spark, "sink"))
+    for times in (1, 2):
+        assert {r.ID for r in publish_range(table, sink, "person", utc(2024, 3, 1, 1), utc(2024, 3, 1, 3)).collect()} == {"2", "3"}
+        assert spark.read.parquet(sink.path).where("key IS NULL").count() == 2 * times

@@ -55,6 +55,19 @@ def partition_time_filter(df: DataFrame, lo: datetime | None, hi: datetime) -> D
     return df.where(cond)
 
 
+def publish_range(
+    table: DataFrame, sink: TopicSource, topic: str, lo: datetime | None, hi: datetime, time_column: str = "timestamp"
+) -> DataFrame:
+    """Publish rows with lo < time <= hi as keyless JSON messages; returns those rows. No checkpoint is read or moved."""
+    rows = table
+    if set(PART_COLUMNS) <= set(table.columns):
+        rows = partition_time_filter(rows, lo, hi)
+    rows = time_range(rows, time_column, utc_literal(lo) if lo else None, utc_literal(hi), closed="right")
+    options = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+    write_topic(rows.select(encode_row(rows.columns, options).alias("value")), sink, topic)
+    return rows
+
+
 def export_increment(
     table: DataFrame,
     checkpoints_table: str,
@@ -70,12 +83,7 @@ def export_increment(
     """
     spark = table.sparkSession
     lo = export_bound(spark.table(checkpoints_table), tablename)
-    rows = table
-    if set(PART_COLUMNS) <= set(table.columns):
-        rows = partition_time_filter(rows, lo, run_time)
-    rows = time_range(rows, time_column, utc_literal(lo) if lo else None, utc_literal(run_time), closed="right")
-    options = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
-    write_topic(rows.select(encode_row(rows.columns, options).alias("value")), sink, topic)
+    rows = publish_range(table, sink, topic, lo, run_time, time_column)
     advance = spark.createDataFrame([(tablename, run_time)], CHECKPOINT_SCHEMA)
     merge_into_table(spark, checkpoints_table, advance, ["tablename"])
     return rows
@@ -189,6 +197,14 @@ def incremental_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return exported.select(*PERSON_SCHEMA.fieldNames(), *BRONZE_ORDER)
 
 
+def export_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the bronze person rows of 2024-03-10 to 2024-03-15 UTC again, leaving export checkpoints alone."""
+    bronze = ingest_event(spark, topic_source(data_dir), "person", new_workspace(spark, "bronze"))
+    sink = TopicSource("parquet", fresh_path(spark, "topic"))
+    lo, hi = datetime(2024, 3, 10, tzinfo=timezone.utc), datetime(2024, 3, 15, tzinfo=timezone.utc)
+    return publish_range(spark.table(bronze), sink, "person", lo, hi).select(*PERSON_SCHEMA.fieldNames(), *BRONZE_ORDER)
+
+
 def first_row_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The person export checkpoint; null when missing, an error when duplicated."""
     value = export_bound(read_table(spark, data_dir, "export_checkpoints"), "person")
