@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributary.session import read_table
+from tributary.session import fresh_path, read_table
 
 #: A line is boilerplate on more than this share of a host's pages, and on at least so many pages.
 RATIO = 0.1
@@ -66,7 +66,10 @@ def page_host(url: str = "url") -> Column:
 
 def site_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text of every web page without its site's boilerplate, and how many lines that took away."""
+    path = fresh_path(spark, "page-texts")
     pages = read_table(spark, data_dir, "pages").select("page_id", page_host().alias("host"), visible_text().alias("text"))
+    pages.write.parquet(path)  # lines are read several times, and taking text out of HTML costs most
+    pages = spark.read.parquet(path)
     size = "size(filter(split({}, '\n'), x -> trim(x) <> ''))"
     counted = pages.withColumn("n_lines", F.expr(size.format("text")))
     return drop_boilerplate(counted, "host").withColumn("n_dropped", F.expr(f"n_lines - {size.format('text')}"))
