@@ -61,7 +61,9 @@ def test_words_equal_the_library():
     from tokenizers import Tokenizer
 
     library, words = Tokenizer.from_file(default_tokenizer()), WordIds(read_tokenizer(default_tokenizer()))
-    for text in TEXTS:
+    rng = random.Random(3)
+    drawn = ["".join(rng.choice("abstTHéÉß×ſK\u0301.,;!'-1 \n") for _ in range(rng.randint(0, 30))) for _ in range(3000)]
+    for text in TEXTS + drawn:
         assert np.frombuffer(words.text(text), np.uint32).tolist() == library.encode(text or "", add_special_tokens=False).ids
 
 

@@ -2,15 +2,22 @@
 
 Such a vocabulary never joins what white space separates, so texts are cut at spaces and
 line feeds and each different word is encoded once per Python worker. Nothing is cut short.
+
+Most words are Latin letters, perhaps with punctuation behind them. If the vocabulary keeps letters
+together and punctuation apart, these go straight to its merges, without the patterns that
+split other words.
 """
 
 from __future__ import annotations
 
 import os
+import re
 from array import array
 
 #: Encoded words kept by a worker before it starts afresh; bounds its memory, not the result.
 CACHED_WORDS = 400_000
+LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
+PUNCTUATION = ".,;:!?"
 
 
 def default_tokenizer() -> str:
@@ -32,11 +39,28 @@ class WordIds(dict):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer)
+        self.model = self.tokenizer.model
+        self.seen_as = {ord(c): "".join(self.pieces(c)) for c in map(chr, range(256)) if LETTERS.fullmatch(c)}
+        self.plain = self.pieces("Aé.") == ["Aé".translate(self.seen_as), "."]
+
+    def pieces(self, text: str) -> list[str]:
+        """What the vocabulary's merges get to see of a text."""
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        if normalizer is None or splitter is None:
+            return [text]
+        return [piece for piece, _ in splitter.pre_tokenize_str(normalizer.normalize_str(text))]
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= CACHED_WORDS:
             self.clear()
-        self[word] = out = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        letters = word.rstrip(PUNCTUATION)
+        if not (self.plain and LETTERS.fullmatch(letters)):
+            out = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        elif letters != word:
+            out = self[letters] + self[word[len(letters) :]]
+        else:
+            out = array("I", [token.id for token in self.model.tokenize(word.translate(self.seen_as))]).tobytes()
+        self[word] = out
         return out
 
     def text(self, text: str | None) -> bytes:
