@@ -16,7 +16,8 @@ where the text is read and never shuffled. So a document sends a run once howeve
 holds it, and texts found in many documents spread over as many keys as they have anchors.
 
 Documents are ordered by id, nulls first, then by a hash of the text; rows with the same id and
-text are one document. Strings never cross documents. A null text counts as empty.
+text are one document. Strings never cross documents. A null text counts as empty. The smallest
+64-bit integer stands for a missing id, so it can't be one.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tributary.llm.textbytes import Prefixes, split_batches, text_buffer
@@ -37,6 +38,7 @@ ANCHOR = 32
 PLACE = np.uint64((1 << 30) - 1)
 
 KEY = "doc_id bigint, page int"
+NO_ID = -(1 << 63)
 
 
 def runs(texts: pa.Array, length: int) -> tuple[np.ndarray, ...]:
@@ -74,10 +76,6 @@ def first_in_text(owner: np.ndarray, whole: np.ndarray) -> np.ndarray:
     return first
 
 
-def same_document(left: DataFrame, right: DataFrame) -> Column:
-    return left["doc_id"].eqNullSafe(right["doc_id"]) & left["page"].eqNullSafe(right["page"])
-
-
 def spans_of(rows: DataFrame) -> DataFrame:
     """Per document, its ``low`` and ``high`` values as two arrays in one order; no longer than its text."""
     pairs = F.collect_set(F.struct("low", "high"))
@@ -91,7 +89,9 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     judged on the input, so removing one never saves another.
     """
     spark, path = docs.sparkSession, fresh_path(docs.sparkSession, "repeats")
-    docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.hash("text").alias("page"), "text")
+    # keys that are never null let both joins below read one shuffle of the texts
+    doc_id = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(NO_ID))
+    docs = docs.select(doc_id.alias("doc_id"), F.hash("text", F.isnull("doc_id")).alias("page"), "text")
 
     def find_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in split_batches(batches):
@@ -105,7 +105,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             )
 
     found = docs.mapInArrow(find_runs, f"{KEY}, low int, high int, anchor bigint, whole bigint")
-    order = [F.col("doc_id").asc_nulls_first(), F.col("page"), F.col("low")]
+    order = ["doc_id", "page", "low"]
     same_anchor = Window.partitionBy("anchor").orderBy("whole").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     ranked = found.select(
         "*",
@@ -133,7 +133,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             )
 
     unsettled = spans_of(repeated.where("NOT later"))
-    texts = docs.join(unsettled, same_document(docs, unsettled)).select(docs["doc_id"], docs["page"], "text", "lows", "highs")
+    texts = docs.join(unsettled, ["doc_id", "page"])
     strings = texts.mapInArrow(find_strings, f"{KEY}, low int, rank bigint")
     later = F.rank().over(Window.partitionBy("rank").orderBy(*order)) > 1
     strings = strings.withColumn("later", later).where("later").select("doc_id", "page", "low", F.col("low").alias("high"))
@@ -160,8 +160,9 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
     removed = spans_of(repeated.where("later").drop("later").union(strings))
-    joined = docs.join(removed, same_document(docs, removed), "left").select(docs["doc_id"], "text", "lows", "highs")
-    return joined.mapInArrow(cut, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
+    joined = docs.join(removed, ["doc_id", "page"], "left").select("doc_id", "text", "lows", "highs")
+    result = joined.mapInArrow(cut, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
+    return result.withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
