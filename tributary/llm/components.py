@@ -12,18 +12,19 @@ from tributary.session import fresh_path
 def components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` (one of its nodes) for every node of ``edges`` (columns a and b).
 
-    At each level every node moves to the neighbour, or stays, where a hash that changes with
-    the level is smallest. That merges a fixed share of the nodes on average, whatever the graph's
-    shape, so the number of levels grows with the logarithm of the size. Each level is a
-    written table, so a lost executor costs one level at most.
+    At each level every node moves to the node, at most two edges away, where a hash that changes
+    with the level is smallest. That merges a star or a clique at once and two thirds of a long
+    chain, so the number of levels grows with the logarithm of the longest chain. Each level is
+    a written table, so a lost executor costs one level at most.
     """
     spark, path = edges.sparkSession, fresh_path(edges.sparkSession, "components")
     edges.where("a <> b").select("a", "b").distinct().write.parquet(f"{path}/edges-0")
     level, moves = 0, []
     while not (current := spark.read.parquet(f"{path}/edges-{level}")).isEmpty():
         both = current.union(current.select("b", "a")).union(current.select("a", "a")).union(current.select("b", "b"))
-        nearest = F.min(F.struct(F.xxhash64("b", F.lit(level)).alias("order"), "b"))
-        both.groupBy("a").agg(nearest.alias("m")).select("a", F.col("m.b").alias("to")).write.parquet(f"{path}/moves-{level}")
+        nearest = both.groupBy("a").agg(F.min(F.struct(F.xxhash64("b", F.lit(level)).alias("order"), "b")).alias("m"))
+        further = both.join(nearest.withColumnRenamed("a", "b"), "b").groupBy("a").agg(F.min("m").alias("m"))
+        further.select("a", F.col("m.b").alias("to")).write.parquet(f"{path}/moves-{level}")
         moved = spark.read.parquet(f"{path}/moves-{level}")
         moves.append(moved)
         left = current.join(moved.withColumnRenamed("to", "x"), "a")
