@@ -64,6 +64,9 @@ def test_stream_dedup_drops_copies_across_batches(spark, sf0001):
     # A late redelivery of the whole first piece changes nothing.
     pq.write_table(pieces[0][1], f"{src}/part-redelivered.parquet")
     run_to_end(start_dedup_stream(spark, source, None, out, ckpt))
+    first_batch = "\n".join(r.value for r in spark.read.text(f"{ckpt}/offsets/0").collect())
+    assert "RocksDBStateStoreProvider" in first_batch
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
     rows = spark.read.parquet(out).select("topic", "partition", "offset").collect()
     positions = {(m["topic"], m["partition"], m["offset"]) for m in bf.messages(sf0001)}
     assert len(rows) == len(positions) and {tuple(r) for r in rows} == positions

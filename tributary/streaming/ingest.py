@@ -20,6 +20,8 @@ from tributary.sources.topics import POSITION, TopicSource, read_topic_stream
 
 #: Tasks that share the writing of an hour's messages in a micro-batch, and so its files.
 HOUR_WRITERS = 4
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def start_event_stream(
@@ -58,19 +60,25 @@ def start_dedup_stream(
 ) -> StreamingQuery:
     """Append each topic position once, dropping redelivered copies however late they come.
 
-    The seen positions live in the stream's state store (keep it on RocksDB for large
-    topics); without a watermark they are kept for good, which is what "at any
-    distance" requires.
+    Without a watermark the seen positions are kept for good, which is what "at any
+    distance" requires. They would outgrow the executors' memory, so new streams keep them in
+    RocksDB, on disk; a stream that restarts goes on with the store it began with.
     """
     messages = read_topic_stream(spark, source, topics)
-    return (
+    writer = (
         messages.dropDuplicates(POSITION)
         .writeStream.format("parquet")
         .outputMode("append")
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
-        .start(table_path)
     )
+    # A stream copies the session's settings when it starts.
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        return writer.start(table_path)
+    finally:
+        spark.conf.set(STATE_STORE, before)
 
 
 def run_to_end(query: StreamingQuery) -> None:
