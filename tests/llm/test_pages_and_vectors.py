@@ -37,6 +37,16 @@ def test_boilerplate(spark):
     assert drop_boilerplate(frame.limit(0), "site").count() == 0
 
 
+def test_boilerplate_of_small_sites(spark):
+    rows = [(i, f"Menu\nstory {i}\nrare {min(i, 22)}", "24 pages", "x") for i in range(24)]
+    rows += [(100 + i, f"Menu\n{'Topics' if i < 3 else i}\nstory {i}", "24 stories", "x") for i in range(24)]
+    rows += [(200 + i, f"Home\nstory {i}", "3 pages", "x") for i in range(3)] + [(300, "Home\nstory", "1 page", "x")] * 2
+    got = {r["doc_id"]: r["text"] for r in drop_boilerplate(spark.createDataFrame(rows, "doc_id int, text string, site string, page string"), "site").collect()}
+    assert got[0] == "story 0\nrare 0" and got[23] == "story 23\nrare 22"  # on 2 of 24 pages
+    assert got[100] == "story 0" and got[103] == "3\nstory 3"  # on 3 of 24 pages
+    assert got[200] == "story 0" and got[300] == "Home\nstory"
+
+
 def test_visible_text(spark):
     html = "<head><title>T</title><style>p{}</style></head><!-- x --><p>a <b>b</b> &amp; c<br>d<script>var t='</p>';</script></p>"
     row = spark.createDataFrame([(html, "HTTP://WWW.Example.com:80/x?y#z"), (None, "not an address")], "html string, url string")

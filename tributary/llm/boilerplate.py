@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from tributary.session import fresh_path, read_table
 
-#: A line is boilerplate on more than this share of a host's pages, and on at least so many pages.
+#: A line is boilerplate on more than this share of a host's pages.
 RATIO = 0.1
-LEAST_PAGES = 10
+#: The share decides from two different pages on; a host's only page keeps its lines.
+LEAST_PAGES = 2
 
 
 def drop_boilerplate(
