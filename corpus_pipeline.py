@@ -23,8 +23,11 @@ def without_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without the lines found on many documents of their source."""
-    return drop_boilerplate(docs, "source")
+    """All documents, without the lines found on many documents of their source.
+
+    Near copies are still there, and the one that stays later must keep its lines.
+    """
+    return drop_boilerplate(docs, "source", near_copies=True)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

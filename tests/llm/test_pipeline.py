@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 
 import corpus_pipeline
 
@@ -22,6 +23,16 @@ def test_stages(spark, sf001):
     assert last.where("decoded = text").count() == sizes[5]
 
 
+def test_near_copies_keep_their_lines(spark, sf0001):
+    rng = random.Random(5)
+    line = lambda: " ".join("".join(rng.choice("abcdefgh") for _ in range(6)) for _ in range(12))
+    shared = "\n".join(line() for _ in range(6))
+    rows = [(i, f"{shared}\nprinted {i}", "news") for i in range(20)] + [(100 + i, f"Read more\n{line()}\n{line()}", "news") for i in range(30)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    got = {r["doc_id"]: r["text"] for r in corpus_pipeline.without_repeated_lines(spark, docs, sf0001).collect()}
+    assert got == {i: text.removeprefix("Read more\n") for i, text, _ in rows}
+
+
 def test_run(spark, sf0001):
     out = corpus_pipeline.run(spark, sf0001)
     assert out.columns == ["doc_id", "piece_ids", "decoded"] and out.count() > 0

@@ -2,7 +2,8 @@
 
 For each host, the number of pages with a line is divided by the host's number of pages.
 Lines above a ratio are boilerplate and go from that host's texts only. Exact copies of a
-page count as one page, so a page that was captured often keeps its lines.
+page count as one page, so a page that was captured often keeps its lines. On request, so do
+near copies: otherwise a large group of them would lose the lines that its members share.
 
 Lines are compared by a 64-bit hash of their text without surrounding white space. Blank
 lines are never dropped. A null text stays null; pages without a host form a site of their
@@ -14,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tributary.llm.jaccard import similar_documents
 from tributary.session import fresh_path, read_table
 
 #: A line is boilerplate on more than this share of a host's pages.
@@ -23,9 +25,17 @@ LEAST_PAGES = 2
 
 
 def drop_boilerplate(
-    pages: DataFrame, host: Column | str, text: str = "text", ratio: float = RATIO, least_pages: int = LEAST_PAGES
+    pages: DataFrame,
+    host: Column | str,
+    text: str = "text",
+    ratio: float = RATIO,
+    least_pages: int = LEAST_PAGES,
+    near_copies: bool = False,
 ) -> DataFrame:
-    """``pages`` with the boilerplate lines taken out of ``text``."""
+    """``pages`` with the boilerplate lines taken out of ``text``.
+
+    With ``near_copies``, each group of similar texts counts as one page.
+    """
     row = F.struct(*[F.col(f"`{c}`") for c in pages.columns]).alias("row")
     site = (F.col(host) if isinstance(host, str) else host).alias("site")
     keyed = pages.select(row, site, F.xxhash64(text).alias("page"))
@@ -33,8 +43,14 @@ def drop_boilerplate(
     lines = keyed.select("site", "page", F.explode(F.array_distinct(F.array_compact(F.expr(line_hashes)))).alias("line"))
 
     # one row per page and line first, so that copies count once; both steps combine before their shuffle
-    counted = lines.distinct().groupBy("site", "line").agg(F.count("*").alias("n"))
-    totals = keyed.select("site", "page").distinct().groupBy("site").agg(F.count("*").alias("total"))
+    with_line, on_site = lines.distinct(), keyed.select("site", "page").distinct()
+    if near_copies:
+        similar = similar_documents(keyed.select(F.col("page").alias("doc_id"), F.col(f"row.`{text}`").alias("text")))
+        groups = similar.select(F.col("doc_id").alias("page"), F.col("component_id").alias("group")).distinct()
+        with_line = with_line.join(groups, "page").select("site", F.col("group").alias("page"), "line").distinct()
+        on_site = on_site.join(groups, "page").select("site", F.col("group").alias("page")).distinct()
+    counted = with_line.groupBy("site", "line").agg(F.count("*").alias("n"))
+    totals = on_site.groupBy("site").agg(F.count("*").alias("total"))
     frequent = counted.where(F.col("n") >= least_pages)
     boilerplate = frequent.join(totals, frequent["site"].eqNullSafe(totals["site"])).where(F.col("n") > ratio * F.col("total"))
     boilerplate = boilerplate.select(frequent["site"].alias("_site"), F.col("line").alias("_line"))
