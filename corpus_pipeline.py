@@ -16,6 +16,9 @@ from tributary.llm.pieces import default_model, encode_pieces
 from tributary.llm.toxicity import drop_toxic, train_toxicity
 from tributary.session import fresh_path, read_table
 
+#: A line goes on more than this share of a source's documents. Sources are wider than sites and share less of their text.
+REPEATED_LINES = 0.065
+
 
 def without_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that a classifier, learned from the labelled ones, doesn't find toxic."""
@@ -27,7 +30,7 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Near copies are still there, and the one that stays later must keep its lines.
     """
-    return drop_boilerplate(docs, "source", near_copies=True)
+    return drop_boilerplate(docs, "source", ratio=REPEATED_LINES, near_copies=True)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

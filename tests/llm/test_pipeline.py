@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -23,6 +25,16 @@ def test_stages(spark, sf001):
     assert last.where("decoded = text").count() == sizes[5]
 
 
+def test_most_repeated_line_goes_from_every_source(spark, sf001):
+    larger = os.path.join(os.path.dirname(sf001), "sf0.1")  # smaller sources hold the line once or twice
+    docs = spark.read.parquet(os.path.join(larger, "documents.parquet"))
+    lines = lambda frame: frame.select("source", "doc_id", F.explode(F.array_distinct(F.split("text", "\n"))).alias("line")).where("trim(line) <> ''")
+    top = lines(docs).groupBy("line").agg(F.count("*").alias("n"), F.countDistinct("source").alias("sources")).orderBy(F.desc("n")).first()
+    assert top["n"] > 1000 and top["sources"] == docs.select("source").distinct().count()
+    cleaned = corpus_pipeline.without_repeated_lines(spark, docs, larger)
+    assert lines(cleaned).where(F.col("line") == top["line"]).count() == 0
+
+
 def test_near_copies_keep_their_lines(spark, sf0001):
     rng = random.Random(5)
     line = lambda: " ".join("".join(rng.choice("abcdefgh") for _ in range(6)) for _ in range(12))
