@@ -12,7 +12,7 @@ import pytest
 
 from tributary.llm.pieces import PieceCoder, default_model, encode_pieces, piece_digests, read_vocabulary
 from tributary.llm.subwords import WordIds, default_tokenizer, read_tokenizer
-from tributary.llm.token_counts import encoded_lengths, length_quantile, length_totals
+from tributary.llm.token_counts import encoded_lengths, length_quantile, length_totals, totals_at
 from tributary.llm.token_files import LaneCoder, read_token_files, scaled_frequencies, write_token_files
 
 # made up for the test: odd white space, marks that stand for spaces, rare characters, long runs
@@ -110,3 +110,16 @@ def test_length_totals(spark, docs):
         assert r["n_longer"] == sum(x > limit for x in lengths)
     assert length_quantile(totals, 0.5).collect()[0][0] == sorted(lengths)[(len(lengths) - 1) // 2]
     assert length_totals(encoded_lengths(docs.limit(0), default_tokenizer())).count() == 0
+
+
+def test_totals_at_any_limit(spark):
+    lengths = [3, 3, 10, 700, 5000]
+    totals = length_totals(spark.createDataFrame([(x,) for x in lengths], "length bigint"))
+    limits = [0, 2, 3, 512, 2048, 4096, 5000, 10**6]
+    got = {r["limit"]: r for r in totals_at(totals, limits + [512]).collect()}
+    assert sorted(got) == limits
+    for limit, r in got.items():
+        longer = sum(x > limit for x in lengths)
+        assert tuple(r)[1:4] == (longer, sum(lengths), sum(min(x, limit) for x in lengths))
+        assert r["share_within"] == 1 - longer / len(lengths)
+    assert totals_at(totals, []).count() == totals_at(totals.limit(0), limits).count() == 0

@@ -60,6 +60,18 @@ def length_totals(lengths: DataFrame) -> DataFrame:
     )
 
 
+def totals_at(totals: DataFrame, limits: list[int]) -> DataFrame:
+    """The exact figures of ``length_totals`` for each of ``limits``, whether or not a document has that length."""
+    each = totals.select("length", "n_docs", F.explode(F.array_distinct(F.lit(limits).cast("array<bigint>"))).alias("limit"))
+    n_longer = F.sum(F.expr("if(length > limit, n_docs, 0)"))
+    return each.groupBy("limit").agg(
+        n_longer.alias("n_longer"),
+        F.sum(F.expr("length * n_docs")).alias("tokens"),
+        F.sum(F.expr("least(length, limit) * n_docs")).alias("tokens_truncated"),
+        (1 - n_longer / F.sum("n_docs")).alias("share_within"),
+    )
+
+
 def length_quantile(totals: DataFrame, share: float) -> DataFrame:
     """The smallest length within which at least ``share`` of the documents fit, as one row."""
     return totals.where(F.col("share_within") >= share - 1e-12).agg(F.min("length").alias("length"))
