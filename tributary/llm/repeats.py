@@ -1,8 +1,8 @@
 """Remove byte strings that already occurred earlier in the corpus, wherever they start.
 
-This finds what a suffix array of the corpus would show, by ranking positions by ever longer
-prefixes of the text after them. Spark sorts pairs of rank and position; a position whose
-prefix is unique leaves, and the rest are ranked by a longer one until the threshold is reached:
+This finds what a suffix array of the corpus would show about strings of one length, without
+ranking every position. Fingerprints of sampled places and of the text around them are compared
+in three steps, and what is unique leaves after the first:
 
 1. Every string of the threshold's length has one anchor, the place within it where a hash
    of the next ``ANCHOR`` bytes is smallest. Neighbouring strings mostly share it, so one row
