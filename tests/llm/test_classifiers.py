@@ -5,9 +5,10 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from tributary.llm import quality, toxicity
+from tributary.llm import quality, textbytes, toxicity
 
 # made up for the test: every document is random words; the rude ones hold some of these
 RUDE = ["grobble", "snarfed", "wizzock"]
@@ -37,6 +38,61 @@ def test_toxicity_on_unseen_rows(spark):
     assert all(0 <= rows[i] < 0.3 for i in (None, -1, -2, -3))
 
 
+def test_as_many_models_as_shards(spark, monkeypatch):
+    frame = spark.createDataFrame(made_up_texts(1800), "doc_id bigint, text string, toxic int")
+    scores = {}
+    for shards in (1, 2, 6):
+        monkeypatch.setattr(toxicity, "SHARD_ROWS", 1800 // shards)
+        names, weights = toxicity.train_toxicity(frame.drop("toxic"), frame)
+        strongest = np.sort(weights)[-3:]
+        scored = toxicity.score_toxicity(frame, (names, weights)).orderBy("doc_id").toPandas()["score"].to_numpy()
+        scores[shards] = strongest, scored
+    for shards in (2, 6):
+        assert np.mean((scores[shards][1] >= 0.3) == (scores[1][1] >= 0.3)) > 0.98
+        assert scores[shards][0].min() > 0.6 * scores[1][0].min()
+
+
+def test_learned_weights_equal_a_plain_version():
+    rng, n_features = np.random.default_rng(5), 30
+    rows = [np.unique(rng.integers(1, n_features, 8)).astype(np.uint64) for _ in range(300)]
+    labels = np.array([float(3 in r) for r in rows])
+    z, n, order, shuffler = {}, {}, np.arange(len(rows)), np.random.default_rng(1)
+
+    def weight(i):
+        l1 = 0 if i == 0 else toxicity.L1
+        if abs(z.get(i, 0)) <= l1:
+            return 0.0
+        return (np.sign(z[i]) * l1 - z[i]) / ((toxicity.BETA + n[i] ** 0.5) / toxicity.ALPHA + toxicity.L2)
+
+    for _ in range(toxicity.EPOCHS):
+        shuffler.shuffle(order)
+        for k in order:
+            features = [*map(int, rows[k]), 0]
+            w = [weight(i) for i in features]
+            g = 1 / (1 + np.exp(-sum(w))) - labels[k]
+            for i, wi in zip(features, w, strict=True):
+                before = n.get(i, 0.0)
+                n[i] = before + g * g
+                z[i] = z.get(i, 0.0) + g - (n[i] ** 0.5 - before**0.5) / toxicity.ALPHA * wi
+    expected = {i: weight(i) for i in z if weight(i) or i == 0}
+    names, weights = toxicity.learn_weights(rows, labels, seed=1)
+    assert dict(zip(names.tolist(), weights.tolist(), strict=True)) == pytest.approx(expected)
+
+
+def test_very_long_text_is_scored_in_parts(monkeypatch):
+    import pyarrow as pa
+
+    rng = np.random.default_rng(2)
+    text = " ".join(f"{'AB'[k % 2]}é{k}" + "  " * (k % 5) for k in rng.integers(0, 3000, 20_000))
+    features = np.unique(toxicity.ngram_features(pa.array([text]))[0])[::7]
+    model = features, rng.normal(0, 0.05, len(features))
+    whole = toxicity.toxicity_scores(pa.array([text]), model)
+    for size in (7, 1000, 65_536):
+        monkeypatch.setattr(toxicity, "BATCH_BYTES", size)
+        monkeypatch.setattr(textbytes, "BATCH_BYTES", size)
+        assert toxicity.toxicity_scores(pa.array([text]), model) == pytest.approx(whole)
+
+
 def test_toxicity_without_labels(spark):
     frame = spark.createDataFrame(made_up_texts(5), "doc_id bigint, text string, toxic int")
     model = toxicity.train_toxicity(frame, frame.where("doc_id < 0"))

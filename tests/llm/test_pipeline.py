@@ -45,6 +45,22 @@ def test_near_copies_keep_their_lines(spark, sf0001):
     assert got == {i: text.removeprefix("Read more\n") for i, text, _ in rows}
 
 
+def test_odd_rows_in_every_stage(spark, sf0001):
+    # made up for the test: other line ends, blank lines with tabs, and columns named as in the operators' own tables
+    texts = [None, "", "one\r\n\r\ntwo\r\n\t\nthree", "the same line\r\n\r\nof text 1", "the same line\n\t\nof text 2", "only text"]
+    names = ["_page", "_kept", "kept", "page", "row", "site", "found", "group", "line"]
+    schema = "doc_id bigint, text string, source string, " + ", ".join(f"{c} string" for c in names)
+    rows = [(i, t, [None, "s"][i % 2], *names) for i, t in enumerate(texts * 2)] + [(None, "no id", None, *names), (3, texts[3], "s", *names)]
+    docs = spark.createDataFrame(rows, schema)
+    for _, stage in corpus_pipeline.STAGES[:4]:
+        assert stage(spark, docs, sf0001).schema.names == docs.columns
+        assert set(stage(spark, docs, sf0001).collect()) <= set(docs.collect()) or stage is corpus_pipeline.without_repeated_lines
+        assert stage(spark, docs.where("false"), sf0001).collect() == []
+    assert corpus_pipeline.as_pieces(spark, docs, sf0001).count() == len(rows)
+    lines = corpus_pipeline.without_repeated_lines(spark, docs.where("source = 's'"), sf0001).where("doc_id = 3").first()["text"]
+    assert lines.split("\n")[-2:] == ["\r", "of text 1"]
+
+
 def test_run(spark, sf0001):
     out = corpus_pipeline.run(spark, sf0001)
     assert out.columns == ["doc_id", "piece_ids", "decoded"] and out.count() > 0

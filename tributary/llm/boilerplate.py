@@ -22,6 +22,8 @@ from tributary.session import fresh_path, read_table
 RATIO = 0.1
 #: The share decides from two different pages on; a host's only page keeps its lines.
 LEAST_PAGES = 2
+#: What doesn't count at either end of a line, as it stands in SQL text.
+WHITE_SPACE = r" \t\r\u000B\u000C"
 
 
 def drop_boilerplate(
@@ -37,9 +39,10 @@ def drop_boilerplate(
     With ``near_copies``, each group of similar texts counts as one page.
     """
     row = F.struct(*[F.col(f"`{c}`") for c in pages.columns]).alias("row")
+    bare = f"btrim(x, '{WHITE_SPACE}')"
     site = (F.col(host) if isinstance(host, str) else host).alias("site")
     keyed = pages.select(row, site, F.xxhash64(text).alias("page"))
-    line_hashes = "transform(split(row.`{}`, '\n'), x -> if(trim(x) = '', NULL, xxhash64(trim(x))))".format(text)
+    line_hashes = f"transform(split(row.`{text}`, '\n'), x -> if({bare} = '', NULL, xxhash64({bare})))"
     lines = keyed.select("site", "page", F.explode(F.array_distinct(F.array_compact(F.expr(line_hashes)))).alias("line"))
 
     # one row per page and line first, so that copies count once; both steps combine before their shuffle
@@ -59,7 +62,7 @@ def drop_boilerplate(
     dropped = lines.join(boilerplate, same_line).groupBy("site", "page").agg(F.collect_set("line").alias("dropped"))
     dropped = dropped.select(F.col("site").alias("_site"), F.col("page").alias("_page"), "dropped")
     same_page = (F.col("page") == F.col("_page")) & F.col("site").eqNullSafe(F.col("_site"))
-    kept = "array_join(filter(split(row.`{}`, '\n'), x -> NOT array_contains(dropped, xxhash64(trim(x)))), '\n')".format(text)
+    kept = f"array_join(filter(split(row.`{text}`, '\n'), x -> NOT array_contains(dropped, xxhash64({bare}))), '\n')"
     cleaned = F.when(F.col("dropped").isNull(), F.col(f"row.`{text}`")).otherwise(F.expr(kept))
     return keyed.join(dropped, same_page, "left").select(
         *[cleaned.alias(c) if c == text else F.col(f"row.`{c}`").alias(c) for c in pages.columns]

@@ -91,9 +91,11 @@ def contaminated_texts(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents in which no window of the benchmark occurs, with all their columns."""
-    found = contaminated_texts(docs, benchmark).select(F.col("page").alias("_page"))
-    return docs.join(found, F.xxhash64(docs["text"]) == F.col("_page"), "left_anti")
+    """The documents in which no window of the benchmark occurs, with all their columns, which may have any names."""
+    found = contaminated_texts(docs.select("text"), benchmark).select(F.col("page").alias("found"))
+    paged = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.xxhash64("text").alias("page"))
+    clean = paged.join(found, F.col("page") == F.col("found"), "left_anti")
+    return clean.select(*[F.col(f"row.`{c}`").alias(c) for c in docs.columns])
 
 
 def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -292,12 +292,13 @@ def drop_similar(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) ->
     """One document, the one with the smallest id, of each group of similar ones, with all its columns.
 
     Documents without words stay, and so do rows without an id. Of rows with the same id
-    and text one stays.
+    and text one stays. Columns may have any names.
     """
-    kept = similar_documents(docs, words, percent).where("doc_id = component_id").select(F.col("doc_id").alias("_kept")).distinct()
-    named = docs.where("doc_id IS NOT NULL").withColumn("_page", F.xxhash64("text"))
-    first = named.join(kept, F.col("doc_id") == F.col("_kept"), "left_semi").dropDuplicates(["doc_id", "_page"]).drop("_page")
-    return first.union(docs.where("doc_id IS NULL"))
+    kept = similar_documents(docs, words, percent).where("doc_id = component_id").select(F.col("doc_id").alias("kept")).distinct()
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+    named = docs.where("doc_id IS NOT NULL").select(row, "doc_id", F.xxhash64("text").alias("page"))
+    first = named.join(kept, F.col("doc_id") == F.col("kept"), "left_semi").dropDuplicates(["doc_id", "page"])
+    return first.select(*[F.col(f"row.`{c}`").alias(c) for c in docs.columns]).union(docs.where("doc_id IS NULL"))
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

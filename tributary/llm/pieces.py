@@ -26,8 +26,8 @@ from tributary.llm.textbytes import split_batches
 from tributary.session import read_table
 
 SPACE = "▁"
-#: Encoded words kept by a worker before it starts afresh; bounds its memory, not the result.
-CACHED_WORDS = 300_000
+#: Encoded words that a worker adds before it drops those unused since the last time; bounds its memory, not the result.
+CACHED_WORDS = 120_000
 CACHED_PAIRS = 500_000
 
 
@@ -77,6 +77,7 @@ class PieceCoder(dict):
             self.shorter[self.ids[piece]] = next((self.ids[x] for x in starts if x in self.made), -1)
         self.crossing = any(SPACE in p.lstrip(SPACE) for p in self.ids)
         self.fits: dict[tuple[int, int], bool] = {}
+        self.older: dict[str, tuple[bytes, bytes]] = {}
 
     def last_merge(self, piece: str) -> tuple[str, str] | None:
         """The two parts from which merging makes the piece; empty for a character, None if it never does.
@@ -182,9 +183,13 @@ class PieceCoder(dict):
 
     def __missing__(self, word: str) -> tuple[bytes, bytes]:
         if len(self) >= CACHED_WORDS:
+            self.older = dict(self)
             self.clear()
-        ids = self.encoded(SPACE + word)
-        self[word] = out = (array("I", ids).tobytes(), self.decoded(ids))
+        out = self.older.get(word)
+        if out is None:
+            ids = self.encoded(SPACE + word)
+            out = array("I", ids).tobytes(), self.decoded(ids)
+        self[word] = out
         return out
 
     def text(self, text: str) -> tuple[bytes, bytes]:

@@ -3,8 +3,8 @@
 Such a vocabulary never joins what white space separates, so texts are cut at spaces and
 line feeds and each different word is encoded once per Python worker. Nothing is cut short.
 
-Most words are Latin letters, perhaps with punctuation behind them. If the vocabulary keeps letters
-together and punctuation apart, these go straight to its merges, without the patterns that
+Most words are Latin letters, perhaps with signs before or behind them. If the vocabulary keeps letters
+together and signs apart, these go straight to its merges, without the patterns that
 split other words.
 """
 
@@ -14,10 +14,11 @@ import os
 import re
 from array import array
 
-#: Encoded words kept by a worker before it starts afresh; bounds its memory, not the result.
+#: Encoded words that a worker adds before it drops those unused since the last time; bounds its memory, not the result.
 CACHED_WORDS = 400_000
 LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
-PUNCTUATION = ".,;:!?"
+#: Signs that stand apart from letters: neither apostrophes nor parts of special tokens.
+SIGNS = '.,;:!?$&*%#()[]{}"/+=~@^'
 
 
 def default_tokenizer() -> str:
@@ -41,7 +42,8 @@ class WordIds(dict):
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.model = self.tokenizer.model
         self.seen_as = {ord(c): "".join(self.pieces(c)) for c in map(chr, range(256)) if LETTERS.fullmatch(c)}
-        self.plain = self.pieces("Aé.") == ["Aé".translate(self.seen_as), "."]
+        self.plain = self.pieces(f"{SIGNS}Aé{SIGNS}") == [SIGNS, "Aé".translate(self.seen_as), SIGNS]
+        self.older: dict[str, bytes] = {}
 
     def pieces(self, text: str) -> list[str]:
         """What the vocabulary's merges get to see of a text."""
@@ -52,17 +54,23 @@ class WordIds(dict):
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= CACHED_WORDS:
+            self.older = dict(self)
             self.clear()
-        letters = word.rstrip(PUNCTUATION)
-        if not (self.plain and LETTERS.fullmatch(letters)):
-            out = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
-        elif letters != word:
-            out = self[letters] + self[word[len(letters) :]]
-        else:
-            out = array("I", [token.id for token in self.model.tokenize(word.translate(self.seen_as))]).tobytes()
+        out = self.older.get(word)
+        if out is None:
+            out = self.encoded(word)
         self[word] = out
         return out
 
+    def encoded(self, word: str) -> bytes:
+        letters = word.strip(SIGNS)
+        if not (self.plain and LETTERS.fullmatch(letters)):
+            return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        if letters == word:
+            return array("I", [token.id for token in self.model.tokenize(word.translate(self.seen_as))]).tobytes()
+        at = word.index(letters)
+        return self[word[:at]] + self[letters] + self[word[at + len(letters) :]]
+
     def text(self, text: str | None) -> bytes:
         """The ids of a whole text; none for a null or empty one."""
         return b"".join([self[w] for w in (text or "").replace("\n", " ").split(" ")])

@@ -17,7 +17,7 @@ U64 = np.uint64
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
 #: The most text bytes handled at once, unless one text alone is longer.
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 1 << 20
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -72,6 +72,24 @@ def split_batches(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iter
             start = stop
 
 
+def overlapping_parts(text: bytes, inside: np.ndarray, words: int) -> Iterator[bytes]:
+    """A long text in parts of about BATCH_BYTES that end between words; each begins with the last ``words`` of the one before."""
+    start, end = 0, 0
+    while end < len(text) or not end:
+        end = min(end + BATCH_BYTES, len(text))
+        while end < len(text) and inside[text[end - 1]] and inside[text[end]]:
+            end += 1
+        yield text[start:end]
+        if not text:
+            return
+        start = end
+        for _ in range(words):
+            while start > 0 and not inside[text[start - 1]]:
+                start -= 1
+            while start > 0 and inside[text[start - 1]]:
+                start -= 1
+
+
 def lowered(data: np.ndarray) -> np.ndarray:
     """A-Z as a-z, every other byte as it is."""
     table = np.arange(256, dtype=np.uint8)

@@ -7,7 +7,7 @@ few weights, which every scoring task receives.
 
 Learning uses a bounded sample of the labelled documents (``sample_rows``, the ones with the
 smallest hashes of their id), dealt to tasks of ``SHARD_ROWS`` whose weights are averaged. Scoring
-covers every document and its whole text.
+covers every document and its whole text; a very long one is read in parts to bound memory.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributary.llm.textbytes import combined, hashed_words, split_batches
+from tributary.llm.textbytes import BATCH_BYTES, combined, hashed_words, overlapping_parts, split_batches
 from tributary.session import read_table
 
 SAMPLE_ROWS = 24_000
@@ -35,6 +35,8 @@ BIAS = np.uint64(0)
 #: Word bytes: digits, letters and all bytes beyond ASCII.
 WORD = np.zeros(256, bool)
 WORD[48:58] = WORD[97:123] = WORD[128:] = True
+WORD_ANY_CASE = WORD.copy()
+WORD_ANY_CASE[65:91] = True
 
 
 def ngram_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -52,7 +54,7 @@ def ngram_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def learn_weights(rows: list[np.ndarray], labels: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """Features with weights other than 0, and the weights, from one task's documents."""
+    """Features with weights other than 0, the bias in any case, and the weights, from one task's documents."""
     names, places, docs = np.unique(np.concatenate(rows), return_inverse=True, return_counts=True)
     kept = docs >= LEAST_DOCS
     names, renumbered = np.concatenate([[BIAS], names[kept]]), np.cumsum(kept)
@@ -77,7 +79,8 @@ def learn_weights(rows: list[np.ndarray], labels: np.ndarray, seed: int) -> tupl
             z[at] += g - (np.sqrt(n[at] + g * g) - np.sqrt(n[at])) / ALPHA * w
             n[at] += g * g
     w = weights(np.arange(len(names)))
-    return names[w != 0], w[w != 0]
+    kept = (w != 0) | (names == BIAS)
+    return names[kept], w[kept]
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> tuple[np.ndarray, np.ndarray]:
@@ -105,16 +108,15 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE
             yield pa.RecordBatch.from_arrays([pa.array(names.astype(np.int64)), pa.array(weights)], names=["feature", "weight"])
 
     shards = max(1, round(sample.count() / SHARD_ROWS))
-    shard = F.pmod(F.xxhash64("doc_id", F.lit("shard")), F.lit(shards))
-    learned = rows.repartition(shards, shard).select("text", "_toxic").mapInArrow(learn, "feature bigint, weight double")
-    mean = learned.groupBy("feature").agg((F.sum("weight") / shards).alias("weight"))
-    found = mean.orderBy("feature").toPandas()
-    return found["feature"].to_numpy(np.uint64), found["weight"].to_numpy(float)
+    shard = F.pmod(F.xxhash64("doc_id", F.lit("shard")), F.lit(shards)).cast("int")
+    learned = rows.repartitionById(shards, shard).select("text", "_toxic").mapInArrow(learn, "feature bigint, weight double")
+    found = learned.groupBy("feature").agg(F.sum("weight").alias("weight"), F.count("*").alias("n")).orderBy("feature").toPandas()
+    models = found["n"].max() if len(found) else 1  # each model has a bias
+    return found["feature"].to_numpy(np.uint64), found["weight"].to_numpy(float) / models
 
 
-def toxicity_scores(texts: pa.Array, model: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-    """A score from 0 to 1 for each whole text; one without words scores the bias alone."""
-    names, weights = model
+def weighted_features(texts: pa.Array, names: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Once for each text and feature of ``names`` that it has: the text's number and the feature's."""
     features, owners = ngram_features(texts)
     # few features have a weight, so a small table rules out most of them at once
     maybe = np.zeros(1 << 20, bool)
@@ -124,7 +126,19 @@ def toxicity_scores(texts: pa.Array, model: tuple[np.ndarray, np.ndarray]) -> np
     at = np.minimum(np.searchsorted(names, features), max(len(names) - 1, 0))
     hit = names[at] == features if len(names) else np.zeros(0, bool)
     once = np.unique(np.stack([owners[hit], at[hit]]), axis=1)
-    total = np.bincount(once[0], weights[once[1]], minlength=len(texts)) + weights[names == BIAS].sum()
+    return once[0], once[1]
+
+
+def toxicity_scores(texts: pa.Array, model: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """A score from 0 to 1 for each whole text; one without words scores the bias alone."""
+    names, weights = model
+    if len(texts) == 1 and texts[0].is_valid and texts[0].as_buffer().size > BATCH_BYTES:
+        parts = overlapping_parts(texts[0].as_buffer().to_pybytes(), WORD_ANY_CASE, words=2)
+        found = np.unique(np.concatenate([weighted_features(pa.array([part]), names)[1] for part in parts]))
+        owners = np.zeros(len(found), np.int64)
+    else:
+        owners, found = weighted_features(texts, names)
+    total = np.bincount(owners, weights[found], minlength=len(texts)) + weights[names == BIAS].sum()
     return 1 / (1 + np.exp(-np.clip(total, -35, 35)))
 
 
