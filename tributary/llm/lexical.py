@@ -35,7 +35,9 @@ from tributary.llm.toxicity import WORD
 from tributary.session import fresh_path, read_table
 
 BEST = 50
-BLOCK_DOCS = 1 << 14
+BLOCK_DOCS = 1 << 12
+#: Bytes of lists that are written and read together; a block has a few million.
+ROW_GROUP = 16 << 20
 #: Queries that are sent to all tasks at once; a larger set is searched in parts.
 QUERIES_AT_ONCE = 10_000
 LISTS = ["doc_ids", "starts", "docs", "impacts", "bounds"]
@@ -179,21 +181,12 @@ def write_index(docs: DataFrame, queries: Queries, path: str) -> None:
     shared = spark.sparkContext.broadcast(queries)
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
+        for rows in (batch.slice(k, BLOCK_DOCS) for batch in batches for k in range(0, batch.num_rows, BLOCK_DOCS)):
+            lists = block_lists(pa.Table.from_batches([rows]), shared.value, documents, terms_in_all)
+            yield pa.RecordBatch.from_arrays([pa.array([x.tobytes()], pa.binary()) for x in lists], names=LISTS)
 
-        def listed() -> pa.RecordBatch:
-            lists = block_lists(pa.Table.from_batches(held), shared.value, documents, terms_in_all)
-            return pa.RecordBatch.from_arrays([pa.array([x.tobytes()], pa.binary()) for x in lists], names=LISTS)
-
-        for batch in batches:
-            held.append(batch)
-            if sum(b.num_rows for b in held) >= BLOCK_DOCS:
-                yield listed()
-                held.clear()
-        if any(b.num_rows for b in held):
-            yield listed()
-
-    described.mapInArrow(blocks, ", ".join(f"{c} binary" for c in LISTS)).write.parquet(f"{path}/blocks")
+    written = described.mapInArrow(blocks, ", ".join(f"{c} binary" for c in LISTS)).write
+    written.option("parquet.block.size", ROW_GROUP).parquet(f"{path}/blocks")
 
 
 def search_index(spark: SparkSession, path: str, queries: Queries, best: int = BEST) -> DataFrame:

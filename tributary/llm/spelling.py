@@ -30,8 +30,8 @@ LEAST_LENGTH, LEAST_COUNT = 6, 5
 TIMES_AS_FREQUENT = 5
 #: Words for each block of 64 bits, the most blocks of all filters together (128 MB), and bits set for a word.
 BLOCK_WORDS, MOST_BLOCKS, WORD_BITS = 2, 1 << 24, 4
-#: Edits probed at once.
-PROBES = 1 << 20
+#: Edits probed at once, and words of a probing task.
+PROBES, TASK_WORDS = 1 << 20, 1 << 15
 
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 ALPHABET = np.array([*range(ord("a"), ord("z") + 1), *range(0xC0, 0x100)], np.uint32)
@@ -151,7 +151,8 @@ def near_pairs(words: DataFrame) -> DataFrame:
                             columns = [pa.array([found[k] for k in at[hits]]), pa.array(n[at[hits]]), pa.array(others)]
                             yield pa.RecordBatch.from_arrays(columns, names=["a", "n_a", "b"])
 
-    maybe = words.select("word", "n").mapInArrow(probe, "a string, n_a bigint, b string")
+    dealt = words.select("word", "n").repartition(1 + words.count() // TASK_WORDS, "word")
+    maybe = dealt.mapInArrow(probe, "a string, n_a bigint, b string")
     return maybe.join(words.select(F.col("word").alias("b"), F.col("n").alias("n_b")), "b")
 
 
@@ -165,10 +166,8 @@ def spelling_groups(words: DataFrame, times_as_frequent: int = TIMES_AS_FREQUENT
     words.select("word", "n").write.parquet(f"{path}/words")
     words = spark.read.parquet(f"{path}/words")
     pairs = near_pairs(words)
-    both = pairs.select(F.col("a").alias("word"), F.struct((-F.col("n_b")).alias("n"), F.col("b").alias("form")).alias("near")).union(
-        pairs.select("b", F.struct(-F.col("n_a"), "a"))
-    )
-    nearest = both.groupBy("word").agg(F.count("*").alias("n_near"), F.min("near").alias("near"))
+    directions = "inline(array(struct(a AS word, struct(-n_b AS n, b AS form) AS near), struct(b AS word, struct(-n_a AS n, a AS form) AS near)))"
+    nearest = pairs.select(F.expr(directions)).groupBy("word").agg(F.count("*").alias("n_near"), F.min("near").alias("near"))
     frequent = -F.col("near.n") >= times_as_frequent * F.col("n")
     words.join(nearest, "word", "left").select(
         "word", "n", F.coalesce("n_near", F.lit(0)).alias("n_near"),
