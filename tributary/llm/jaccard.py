@@ -115,10 +115,11 @@ def in_blocks(members: DataFrame, sizes: DataFrame, key: str) -> DataFrame:
     ).drop("_blocks", "_own", "_other")
 
 
-def linked_within(rows: DataFrame, key: str, link: Callable[[pa.Table, np.ndarray], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+def linked_within(rows: DataFrame, key: str, payload: str, link: Callable[[pa.Table, np.ndarray], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
     """Edges a-b of a spanning forest of the links that ``link`` finds among rows of one key and pair of blocks.
 
     ``link`` gets whole groups, sorted, and where they begin; it returns the row numbers of linked pairs.
+    ``payload`` is the binary column that it compares.
     """
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,7 +131,7 @@ def linked_within(rows: DataFrame, key: str, link: Callable[[pa.Table, np.ndarra
             moved = np.flatnonzero(root != np.arange(len(nodes)))
             return pa.RecordBatch.from_arrays([pa.array(nodes[moved]), pa.array(nodes[root[moved]])], names=["a", "b"])
 
-        for batch in batches:
+        for batch in split_batches(batches, payload):
             table = pa.Table.from_batches([batch])
             table = pa.concat_tables([held, table]) if held is not None else table
             if not len(table):
@@ -260,7 +261,7 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
     lists = listed.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1")
     sets = described.where("size > 0").groupBy("node").agg(F.first("size").alias("size"), F.first("parity").alias("parity"))
     candidates = in_blocks(listed, lists, "gram").join(sets, "node")
-    groups = components(linked_within(candidates, "gram", maybe_linked(percent)))
+    groups = components(linked_within(candidates, "gram", "parity", maybe_linked(percent)))
     groups.write.parquet(f"{path}/groups")
     groups = spark.read.parquet(f"{path}/groups")
 
@@ -276,7 +277,7 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
 
     members = texts.mapInArrow(gather, "node bigint, component bigint, grams binary")
     sizes = groups.groupBy("component").agg(F.count("*").alias("n"))
-    linked = components(linked_within(in_blocks(members, sizes, "component"), "component", really_linked(percent)))
+    linked = components(linked_within(in_blocks(members, sizes, "component"), "component", "grams", really_linked(percent)))
 
     grouped = described.select("doc_id", "size", "node").join(linked, "node", "left")
     grouped = grouped.withColumn("component", F.coalesce("component", "node"))

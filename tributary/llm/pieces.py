@@ -192,6 +192,13 @@ class PieceCoder(dict):
         self[word] = out
         return out
 
+    def forget(self) -> None:
+        """Drop all encoded words and tried pairs."""
+        self.clear()
+        self.older.clear()
+        self.fits.clear()
+        pa.default_memory_pool().release_unused()
+
     def text(self, text: str) -> tuple[bytes, bytes]:
         """Ids as little-endian 32-bit integers, and the decoded text."""
         if not text:
@@ -210,11 +217,12 @@ class PieceCoder(dict):
 _coders: dict[int, PieceCoder] = {}
 
 
-def encode_pieces(docs: DataFrame, model_file: str, text: str = "text", key: str = "doc_id") -> DataFrame:
+def encode_pieces(docs: DataFrame, model_file: str, text: str = "text", key: str = "doc_id", keep_words: bool = True) -> DataFrame:
     """``key``, ``piece_ids`` (little-endian 32-bit ids with begin and end) and ``decoded`` for every row.
 
     One row comes back for each row, repeated or null keys included. Other columns of
-    ``docs`` are not read, so their names can't clash.
+    ``docs`` are not read, so their names can't clash. With ``keep_words`` a worker keeps the words
+    it encoded for its next task, which saves a tenth of the time and holds about 80 MB until the worker ends.
     """
     vocabulary = docs.sparkSession.sparkContext.broadcast(read_vocabulary(model_file))
     number = vocabulary.id if hasattr(vocabulary, "id") else id(vocabulary)
@@ -236,6 +244,8 @@ def encode_pieces(docs: DataFrame, model_file: str, text: str = "text", key: str
                 ],
                 names=[key, "piece_ids", "decoded"],
             )
+        if not keep_words:
+            coder.forget()
 
     return docs.select(F.col(key), F.col(text).alias("text")).mapInArrow(encode, schema)
 
