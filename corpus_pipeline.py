@@ -45,7 +45,7 @@ def without_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str
 
 def as_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's ids, and the text that they decode to."""
-    return encode_pieces(docs, default_model())
+    return encode_pieces(docs, default_model(), keep_words=False)
 
 
 STAGES = [
