@@ -8,6 +8,9 @@ stops and restarts. Restarting with the same checkpoint resumes where it stopped
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -55,6 +58,17 @@ def start_event_stream(
     return writer.start(table_path)
 
 
+@contextmanager
+def rocksdb_state(spark: SparkSession) -> Iterator[None]:
+    """Streams that start in this context keep their state in RocksDB; they copy the session's settings."""
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.set(STATE_STORE, before)
+
+
 def start_dedup_stream(
     spark: SparkSession, source: TopicSource, topics: list[str], table_path: str, checkpoint: str
 ) -> StreamingQuery:
@@ -72,13 +86,8 @@ def start_dedup_stream(
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
     )
-    # A stream copies the session's settings when it starts.
-    before = spark.conf.get(STATE_STORE)
-    spark.conf.set(STATE_STORE, ROCKSDB)
-    try:
+    with rocksdb_state(spark):
         return writer.start(table_path)
-    finally:
-        spark.conf.set(STATE_STORE, before)
 
 
 def run_to_end(query: StreamingQuery) -> None:
