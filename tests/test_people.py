@@ -6,10 +6,13 @@ import datetime as dt
 import random
 from itertools import groupby
 
+import pytest
 from pyspark.sql import functions as F
 
-from tributary.plans.ingest import person_latest_state
-from tributary.plans.people import person_history, versions_of
+from tributary.operators.versioned import VersionStore
+from tributary.plans.ingest import bronze_ingest, person_latest_state
+from tributary.plans.people import person_erasure, person_history, versions_of
+from tributary.session import fresh_path
 
 
 def test_versions_of_random_records(spark):
@@ -37,3 +40,44 @@ def test_last_versions_are_the_latest_state(spark, sf0001):
     latest = person_latest_state(spark, sf0001).select("ID", "Nome", "Sexo")
     assert sorted(map(tuple, last.collect()), key=repr) == sorted(map(tuple, latest.collect()), key=repr)
     assert history.count() > last.count()
+
+
+def test_an_erased_person_is_in_no_version_and_no_file(spark, monkeypatch):
+    rows = [("1", "Ana"), ("2", "Bia"), ("2", "Bia"), (" 1", "Caio"), (None, "Davi")]
+    store = VersionStore(spark, fresh_path(spark, "test-store")).initialize()
+    store.create("person", spark.createDataFrame(rows, "ID string, Nome string"))
+    store.append("person", spark.createDataFrame([("1", "Ana")], "ID string, Nome string"))  # nothing is left of this file
+    store.update("person", F.col("Nome") == "Bia", {"Nome": F.lit("Bea")})
+    store.append("person", spark.createDataFrame([("1", "Ane"), ("3", "Eva")], "ID string, Nome string"))
+    store.create("other", spark.createDataFrame(rows, "ID string, Nome string"))
+    ids = [r.snapshot_id for r in store.snapshots().where("table_name = 'person'").orderBy("committed_at").collect()]
+    versions = lambda: [sorted(map(tuple, store.read_at("person", i).collect()), key=repr) for i in ids]
+    expected = [[r for r in version if r[0] != "1"] for version in versions()]
+
+    finish = VersionStore._finish_erasures
+    calls = []
+
+    def stopped(self, table):
+        calls.append(table)
+        if len(calls) == 2:
+            raise RuntimeError("stopped")
+        finish(self, table)
+
+    monkeypatch.setattr(VersionStore, "_finish_erasures", stopped)
+    with pytest.raises(RuntimeError, match="stopped"):
+        store.erase("person", F.col("ID") == "1")
+    monkeypatch.undo()
+    store.erase("person", F.col("ID") == "no such person")  # finishes the first erasure
+    assert versions() == expected
+    store.erase("person", F.col("ID") == "1")
+    assert versions() == expected and store.read("other").count() == len(rows)
+    files = spark.read.option("recursiveFileLookup", "true").schema("ID string, Nome string").parquet(f"{store.root}/changes/table_name=person")
+    assert files.where("ID = '1'").isEmpty() and files.where("ID = '3'").count() == 1
+
+
+def test_all_other_records_stay(spark, sf0001):
+    before = bronze_ingest(spark, sf0001)
+    after = person_erasure(spark, sf0001)
+    assert before.where("ID = '7300451'").count() > 0 and after.columns == before.columns
+    rest = before.where("ID IS NULL OR ID <> '7300451'")
+    assert after.exceptAll(rest).isEmpty() and rest.exceptAll(after).isEmpty()

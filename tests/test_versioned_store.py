@@ -170,8 +170,8 @@ def test_random_changes_match_a_list_model_and_survive_expiry(spark):
             arg = [(k, rng.randint(0, 9)) for k in keys] + [(None, 42)]
             st.merge("t", spark.createDataFrame(arg, schema), ["k"])
         else:
-            ancestors = st.chain("t", st.current_snapshot("t"))
-            target = rng.choice(ancestors)
+            ancestors = st.chain("t", st.current_snapshot("t")).orderBy("depth").collect()
+            target = rng.choice(ancestors).ancestor_id
             st.rollback("t", target)
             model = Counter(states[target])
             states[st.current_snapshot("t")] = Counter(model)
@@ -195,17 +195,27 @@ def test_random_changes_match_a_list_model_and_survive_expiry(spark):
     assert again == retained
 
 
-def test_other_writers_commits_are_seen_after_refresh(spark):
+def test_other_writers_commits_are_seen(spark):
     schema = T.StructType([T.StructField("k", T.LongType())])
     a = store(spark)
     a.create("t", spark.createDataFrame([(1,)], schema))
     b = VersionStore(spark, a.root, clock=Clock(dt.datetime(2024, 3, 2, tzinfo=dt.timezone.utc)))
     assert [r.k for r in a.read("t").collect()] == [1]
     b.append("t", spark.createDataFrame([(2,)], schema))
-    a.refresh()
     assert sorted(r.k for r in a.read("t").collect()) == [1, 2]
 
 
+def test_reads_are_pruned_to_the_ancestry(spark):
+    st = store(spark)
+    st.create("t", spark.createDataFrame([(1,)], "k long"))
+    first = st.current_snapshot("t")
+    for k in range(4):
+        st.append("t", spark.createDataFrame([(k,)], "k long"))
+    old = st.read_at("t", first)
+    assert "dynamicpruning" in old._jdf.queryExecution().executedPlan().toString()
+    assert [r.k for r in old.collect()] == [1]
+
+
 def test_expiry_report_accounts_for_every_snapshot(spark, sf001, duck001):
     from tributary.plans import history
 

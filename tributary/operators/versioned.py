@@ -31,6 +31,7 @@ from pyspark.sql import types as T
 from tributary.functions.time import utc_literal
 from tributary.operators import versions as V
 from tributary.operators.tables import assign_where, merge_frames
+from tributary.session import checkpoint_root
 from tributary.sources.files import partition_value
 
 SNAPSHOT_LOG = T.StructType(
@@ -66,28 +67,6 @@ PROPERTIES = T.StructType(
 )
 
 
-def chain_of(parents: Mapping[int, int | None], snapshot_id: int) -> list[int]:
-    """Follow parent links from ``snapshot_id`` while the parent is a retained snapshot."""
-    out, seen = [snapshot_id], {snapshot_id}
-    parent = parents.get(snapshot_id)
-    while parent is not None and parent in parents and parent not in seen:
-        out.append(parent)
-        seen.add(parent)
-        parent = parents.get(parent)
-    return out
-
-
-def current_from_history(parents: Mapping[int, int | None], history: Sequence[tuple]) -> int | None:
-    """Current snapshot from (made_current_at, snapshot_id) rows: the latest; ties go to the child."""
-    if not history:
-        return None
-    latest = max(t for t, _ in history)
-    tied = {sid for t, sid in history if t == latest}
-    tied_parents = {parents.get(sid) for sid in tied}
-    heads = sorted(tied - tied_parents)
-    return heads[0] if heads else sorted(tied)[0]
-
-
 def new_snapshot_id() -> int:
     """A random positive 62-bit id, unique across tables with overwhelming probability."""
     return secrets.randbits(62) or 1
@@ -105,7 +84,6 @@ class VersionStore:
     root: str
     clock: Callable[[], datetime] = _now
     _schemas: dict = field(default_factory=dict, repr=False)
-    _meta: dict = field(default_factory=dict, repr=False)
     _written: set = field(default_factory=set, repr=False)
     last_expiry: dict = field(default_factory=dict, repr=False)
 
@@ -118,15 +96,10 @@ class VersionStore:
         return self.spark.read.schema(schema).parquet(self._path(name))
 
     def _append(self, name: str, df: DataFrame) -> None:
-        df.coalesce(1).write.mode("append").parquet(self._path(name))
-        self._meta.clear()
-
-    def refresh(self) -> None:
-        """Forget remembered log rows, to see commits made through other store instances."""
-        self._meta.clear()
+        df.write.mode("append").parquet(self._path(name))
 
     def _rows(self, name: str, schema: T.StructType, rows: list) -> None:
-        self._append(name, self.spark.createDataFrame(rows, schema))
+        self._append(name, self.spark.createDataFrame(rows, schema).coalesce(1))
 
     def initialize(self) -> VersionStore:
         """Create the folders of a new store; every log is read with its schema, so empty folders read as empty logs."""
@@ -173,141 +146,68 @@ class VersionStore:
 
     def changes(self, table: str | None = None, schema: T.StructType | None = None) -> DataFrame:
         """Change rows of one table (or of all tables sharing ``schema``), bases included."""
-        schema = schema or self.schema(table)
-        full = T.StructType(
-            [
-                T.StructField("table_name", T.StringType()),
-                T.StructField("_commit_snapshot_id", T.LongType()),
-                T.StructField("_change_type", T.StringType()),
-                *schema.fields,
-            ]
-        )
-        base_schema = T.StructType([f for f in full.fields if f.name != "_change_type"])
-        deltas = self.spark.read.schema(full).option("basePath", self._path("changes")).parquet(self._path("changes"))
-        bases = self.spark.read.schema(base_schema).parquet(self._path("bases")).withColumn(
-            "_change_type", F.lit(V.INSERT)
-        )
-        rebased = self._read("rebased_log", MARK_LOG).select(
-            "table_name", F.col("snapshot_id").alias("_commit_snapshot_id")
-        ).distinct()
+        deltas, bases = self._change_files(schema or self.schema(table))
         # A rebased snapshot is read from its base only: its delta assumed the expired parent.
-        deltas = deltas.join(rebased, ["table_name", "_commit_snapshot_id"], "left_anti")
-        out = deltas.unionByName(bases.select(*full.fieldNames()))
-        if table is not None:
-            out = out.where(F.col("table_name") == F.lit(table))
-        return out
-
-    def _log_rows(self, table: str) -> tuple[dict[int, int | None], list[tuple]]:
-        """The table's retained snapshots (id to parent) and its history rows.
-
-        Like any table format, a single table's reads and commits are planned from its
-        metadata on the driver; the metadata is one row per commit, and expiry keeps it
-        short. All four logs are read in one small query filtered to the table, and the
-        result is remembered until this store writes again (see ``refresh``).
-        """
-        if table in self._meta:
-            parents, hist, _ = self._meta[table]
-            return parents, hist
-        own = F.col("table_name") == F.lit(table)
-        none_ts = F.lit(None).cast("long")
-        none_id = F.lit(None).cast("long")
-        rows = (
-            self._read("snapshot_log", SNAPSHOT_LOG)
-            .where(own)
-            .select(F.lit("s").alias("kind"), "snapshot_id", "parent_id", none_ts.alias("at"))
-            .unionByName(
-                self._read("history_log", HISTORY_LOG)
-                .where(own)
-                .select(F.lit("h").alias("kind"), "snapshot_id", none_id.alias("parent_id"), F.unix_micros("made_current_at").alias("at"))
-            )
-            .unionByName(
-                self._read("expired_log", MARK_LOG).where(own).select(F.lit("e").alias("kind"), "snapshot_id", none_id.alias("parent_id"), none_ts.alias("at"))
-            )
-            .unionByName(
-                self._read("rebased_log", MARK_LOG).where(own).select(F.lit("r").alias("kind"), "snapshot_id", none_id.alias("parent_id"), none_ts.alias("at"))
-            )
-            .collect()
-        )
-        expired = {r.snapshot_id for r in rows if r.kind == "e"}
-        rebased = {r.snapshot_id for r in rows if r.kind == "r"}
-        parents = {
-            r.snapshot_id: (None if r.snapshot_id in rebased else r.parent_id)
-            for r in rows
-            if r.kind == "s" and r.snapshot_id not in expired
-        }
-        hist = [(r.at, r.snapshot_id) for r in rows if r.kind == "h" and r.snapshot_id not in expired]
-        self._meta[table] = (parents, hist, rebased)
-        return parents, hist
-
-    def _rebased(self, table: str) -> set[int]:
-        self._log_rows(table)
-        return self._meta[table][2]
+        out = deltas.join(self._rebased(), ["table_name", "_commit_snapshot_id"], "left_anti").unionByName(bases)
+        return out if table is None else out.where(F.col("table_name") == F.lit(table))
+
+    def _change_files(self, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
+        """The change rows of all snapshots, and the rows of rebased ones."""
+        keys = [T.StructField("table_name", T.StringType()), T.StructField("_commit_snapshot_id", T.LongType())]
+        change = T.StructField("_change_type", T.StringType())
+        deltas = self.spark.read.schema(T.StructType([*keys, change, *schema.fields])).parquet(self._path("changes"))
+        bases = self.spark.read.schema(T.StructType([*keys, *schema.fields])).parquet(self._path("bases"))
+        columns = ["table_name", "_commit_snapshot_id", "_change_type", *schema.fieldNames()]
+        return deltas.select(*columns), bases.withColumn("_change_type", F.lit(V.INSERT)).select(*columns)
+
+    def _rebased(self) -> DataFrame:
+        marks = self._read("rebased_log", MARK_LOG)
+        return marks.select("table_name", F.col("snapshot_id").alias("_commit_snapshot_id")).distinct()
+
+    def _own_snapshots(self, table: str) -> DataFrame:
+        """The table's retained snapshots, computed once for the steps that follow links between them."""
+        checkpoint_root(self.spark)
+        return self.snapshots().where(F.col("table_name") == F.lit(table)).checkpoint()
+
+    def _current(self, table: str, snapshots: DataFrame) -> DataFrame:
+        # the current snapshot is never an expired one, so the log is read as it is
+        history = self._read("history_log", HISTORY_LOG).where(F.col("table_name") == F.lit(table))
+        return V.current_snapshots(history, snapshots).select("table_name", "snapshot_id")
 
     def current_snapshot(self, table: str) -> int | None:
         """The snapshot of the latest history row; among tied rows, the one that is nobody's parent."""
-        parents, hist = self._log_rows(table)
-        return current_from_history(parents, hist)
+        snapshots = self.snapshots().where(F.col("table_name") == F.lit(table))
+        return self._current(table, snapshots).agg(F.min("snapshot_id")).first()[0]
+
+    def chain(self, table: str, snapshot_id: int | None = None) -> DataFrame:
+        """``snapshot_id``, or the current snapshot, and its retained ancestors as ``ancestor_id``, with their ``depth``."""
+        snapshots = self._own_snapshots(table)
+        if snapshot_id is None:
+            return V.ancestry(self._current(table, snapshots), snapshots)
+        return V.ancestry(self.spark.createDataFrame([(table, snapshot_id)], "table_name string, snapshot_id long"), snapshots)
 
     def first_snapshot(self, table: str) -> int | None:
         """The parent-less snapshot the current snapshot descends from (None if the chain is cut)."""
-        parents, hist = self._log_rows(table)
-        current = current_from_history(parents, hist)
-        if current is None:
-            return None
-        root = chain_of(parents, current)[-1]
-        return root if parents.get(root) is None else None
-
-    def chain(self, table: str, snapshot_id: int) -> list[int]:
-        """``snapshot_id`` and its retained ancestors, nearest first."""
-        parents, _ = self._log_rows(table)
-        return chain_of(parents, snapshot_id)
+        root = V.roots_of(self.chain(table), self.snapshots().where(F.col("table_name") == F.lit(table))).first()
+        return None if root is None else root.snapshot_id
 
     # -- reads ---------------------------------------------------------------------------------
 
-    def _existing(self, paths: list[str]) -> list[str]:
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        out = []
-        for p in paths:
-            path = jvm.org.apache.hadoop.fs.Path(p)
-            if path.getFileSystem(conf).exists(path):
-                out.append(p)
-        return out
-
-    def changes_of(self, table: str, snapshot_ids: Sequence[int]) -> DataFrame:
-        """Change rows of the given snapshots of ``table``, read from their own folders only.
-
-        Reads are planned from the logs, like a table format's manifests: no listing of
-        the store's other snapshots. A rebased snapshot is read from its base rows.
+    def _applied(self, table: str, snapshot_id: int | None) -> DataFrame:
+        """The change rows that lead to a snapshot, or to the current one.
+
+        Change files are partitioned by snapshot, so the join with the ancestry makes Spark
+        read these snapshots' files only.
         """
-        schema = self.schema(table)
-        full = T.StructType(
-            [
-                T.StructField("table_name", T.StringType()),
-                T.StructField("_commit_snapshot_id", T.LongType()),
-                T.StructField("_change_type", T.StringType()),
-                *schema.fields,
-            ]
-        )
-        rebased = self._rebased(table)
-        part = f"table_name={partition_value(table)}"
-        delta_dirs = self._existing(
-            [f"{self._path('changes')}/{part}/_commit_snapshot_id={i}" for i in snapshot_ids if i not in rebased]
-        )
-        base_dirs = self._existing([f"{self._path('bases')}/{part}/_commit_snapshot_id={i}" for i in snapshot_ids if i in rebased])
-        parts = []
-        if delta_dirs:
-            parts.append(self.spark.read.schema(full).option("basePath", self._path("changes")).parquet(*delta_dirs))
-        if base_dirs:
-            base_schema = T.StructType([f for f in full.fields if f.name != "_change_type"])
-            bases = self.spark.read.schema(base_schema).option("basePath", self._path("bases")).parquet(*base_dirs)
-            parts.append(bases.withColumn("_change_type", F.lit(V.INSERT)).select(*full.fieldNames()))
-        if not parts:
-            return self.spark.createDataFrame([], full)
-        out = parts[0]
-        for other in parts[1:]:
-            out = out.unionByName(other)
-        return out
+        key = ["table_name", "_commit_snapshot_id"]
+        commits = self.chain(table, snapshot_id).select("table_name", F.col("ancestor_id").alias("_commit_snapshot_id"))
+        commits = commits.join(self._rebased().withColumn("_rebased", F.lit(True)), key, "left").checkpoint()
+        deltas, bases = self._change_files(self.schema(table))
+        own = F.col("table_name") == F.lit(table)
+        # one row for each commit, whatever the table's size
+        applied = deltas.where(own).join(F.broadcast(commits.where(own & F.col("_rebased").isNull())), key, "left_semi")
+        rebased = commits.where(own & F.col("_rebased"))
+        return applied if rebased.isEmpty() else applied.unionByName(bases.where(own).join(F.broadcast(rebased), key, "left_semi"))
 
     def read_matching(self, table: str, keys: DataFrame, on: Sequence[str]) -> DataFrame:
         """Current rows of ``table`` whose ``on`` columns equal a row of ``keys`` (nulls never match).
@@ -316,35 +216,26 @@ class VersionStore:
         execution broadcasts when the keys are few), so a merge touching a few keys does
         not replay the whole table.
         """
-        current = self.current_snapshot(table)
-        schema = self.schema(table)
-        if current is None:
-            return self.spark.createDataFrame([], schema)
-        applied = self.changes_of(table, self.chain(table, current))
-        applied = applied.join(keys.select(*on).distinct(), list(on), "left_semi")
-        return V.resolve_changes(applied, [], schema.fieldNames())
+        applied = self._applied(table, None).join(keys.select(*on).distinct(), list(on), "left_semi")
+        return V.resolve_changes(applied, [], self.schema(table).fieldNames())
 
-    def read_at(self, table: str, snapshot_id: int, where: Column | None = None) -> DataFrame:
+    def read_at(self, table: str, snapshot_id: int | None, where: Column | None = None) -> DataFrame:
         """Rows of ``table`` at ``snapshot_id``, one per copy; only rows where ``where`` is true.
 
-        Only the change folders of the snapshot's ancestry are read. A row predicate is
+        Only the files of the snapshot's ancestry are read. A row predicate is
         applied to the changes before they are replayed, which gives the same rows
         (replay only ever cancels identical rows) and lets the predicate reach the
         scan of inserts and deletes alike.
         """
-        schema = self.schema(table)
-        applied = self.changes_of(table, self.chain(table, snapshot_id))
+        applied = self._applied(table, snapshot_id)
         if where is not None:
             # A null condition drops the row like a false one, and the bare predicate can be pushed down.
             applied = applied.where(where)
-        return V.resolve_changes(applied, [], schema.fieldNames())
+        return V.resolve_changes(applied, [], self.schema(table).fieldNames())
 
     def read(self, table: str, where: Column | None = None) -> DataFrame:
         """Current rows of ``table`` (only those where ``where`` is true, when given)."""
-        current = self.current_snapshot(table)
-        if current is None:
-            return self.spark.createDataFrame([], self.schema(table))
-        return self.read_at(table, current, where)
+        return self.read_at(table, None, where)
 
     # -- commits ---------------------------------------------------------------------------------
 
@@ -366,8 +257,8 @@ class VersionStore:
         )
         self._written.add((table, snapshot_id))
 
-    def _change_dir(self, table: str, snapshot_id: int) -> str:
-        return f"{self._path('changes')}/table_name={partition_value(table)}/_commit_snapshot_id={snapshot_id}"
+    def _change_dir(self, table: str, snapshot_id: int, folder: str = "changes") -> str:
+        return f"{self._path(folder)}/table_name={partition_value(table)}/_commit_snapshot_id={snapshot_id}"
 
     def _drop_obsolete(self, pairs: list[tuple[str, int]]) -> None:
         """Delete change folders that no retained snapshot reads.
@@ -470,11 +361,7 @@ class VersionStore:
 
         A rollback adds a history row and no snapshot; later snapshots stay readable.
         """
-        parents, hist = self._log_rows(table)
-        current = current_from_history(parents, hist)
-        if current is None:
-            raise ValueError(f"table {table!r} has no snapshot")
-        if snapshot_id not in chain_of(parents, current):
+        if self.chain(table).where(F.col("ancestor_id") == F.lit(snapshot_id)).isEmpty():
             raise ValueError(f"snapshot {snapshot_id} is not an ancestor of the current state of {table!r}")
         self._rows("history_log", HISTORY_LOG, [(table, self.clock(), snapshot_id)])
 
@@ -511,8 +398,10 @@ class VersionStore:
     def unreferenced_folders(self) -> list[str]:
         """Change folders that no retained snapshot reads, from the logs of all runs on this root."""
         gone = self._read("expired_log", MARK_LOG).union(self._read("rebased_log", MARK_LOG)).select("table_name", "snapshot_id").distinct()
-        pairs = sorted((r.table_name, r.snapshot_id) for r in gone.collect())
-        return self._existing([self._change_dir(t, s) for t, s in pairs])
+        layout = T.StructType([T.StructField("table_name", T.StringType()), T.StructField("_commit_snapshot_id", T.LongType())])
+        held = self.spark.read.schema(layout).parquet(self._path("changes")).select("table_name", F.col("_commit_snapshot_id").alias("snapshot_id"))
+        pairs = gone.join(held, ["table_name", "snapshot_id"], "left_semi").collect()
+        return [self._change_dir(t, s) for t, s in sorted(map(tuple, pairs))]
 
     def expire(self, older_than: timedelta = timedelta(hours=24), schema: T.StructType | None = None) -> DataFrame:
         """Expire snapshots committed before now minus ``older_than``, except current ones.
@@ -567,6 +456,43 @@ class VersionStore:
                 frame.unpersist()
         return self.snapshots()
 
+    # -- erasure ---------------------------------------------------------------------------------
+
+    def erase(self, table: str, where: Column) -> None:
+        """Take the rows where ``where`` is true out of every version of ``table``, and out of its files.
+
+        No version changes otherwise. Files without such rows stay as they are. What the others keep is
+        written aside first and noted in the table's properties; then it replaces them. A run that
+        stopped between is finished by the next call, whatever that one erases.
+        """
+        self._finish_erasures(table)
+        own, key = F.col("table_name") == F.lit(table), ["table_name", "_commit_snapshot_id"]
+        aside = f"erasing-{secrets.token_hex(8)}"
+        gone = F.coalesce(where, F.lit(False))
+        for folder, rows in zip(("changes", "bases"), self._change_files(self.schema(table)), strict=True):
+            held = rows.where(own & gone).select(*key).distinct()
+            kept = rows.join(held, key, "left_semi").where(~gone)
+            kept.write.partitionBy(*key).parquet(self._path(f"{aside}/{folder}"))
+            held.join(kept.select(*key), key, "left_anti").write.parquet(self._path(f"{aside}/{folder}-emptied"))
+        self._rows("properties", PROPERTIES, [(table, "erasing", aside)])
+        self._finish_erasures(table)
+
+    def _finish_erasures(self, table: str) -> None:
+        """Replace the files of erasures that were noted and not finished."""
+        noted = self.properties(table)
+        begun = noted.where("key = 'erasing'").select("value").join(noted.where("key = 'erased'").select("value"), "value", "left_anti")
+        for aside in sorted(r.value for r in begun.collect()):
+            for folder, rows in zip(("changes", "bases"), self._change_files(self.schema(table)), strict=True):
+                kept = self.spark.read.schema(rows.schema).parquet(self._path(f"{aside}/{folder}"))
+                kept = kept if folder == "changes" else kept.drop("_change_type")
+                writer = kept.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                writer.partitionBy("table_name", "_commit_snapshot_id").parquet(self._path(folder))
+                # an overwrite leaves partitions alone that it has no rows for
+                for r in self.spark.read.parquet(self._path(f"{aside}/{folder}-emptied")).toLocalIterator():
+                    nothing = kept.drop("table_name", "_commit_snapshot_id").limit(0)
+                    nothing.write.mode("overwrite").parquet(self._change_dir(table, r["_commit_snapshot_id"], folder))
+            self._rows("properties", PROPERTIES, [(table, "erased", aside)])
+
     # -- bulk import -------------------------------------------------------------------------------
 
     def import_logs(self, snapshot_log: DataFrame, history_log: DataFrame, changes: DataFrame, data_schema: T.StructType) -> None:

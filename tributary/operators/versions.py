@@ -59,9 +59,10 @@ def ancestry(targets: DataFrame, snapshots: DataFrame, include_unlisted_start: b
     listed = snapshots.select("table_name", F.col("snapshot_id").alias("to")).distinct()
     links = snapshots.select("table_name", F.col("snapshot_id").alias("from"), F.col("parent_id").alias("to")).distinct()
     jumps = links.join(listed, ["table_name", "to"], "left_semi").select("table_name", "from", "to").checkpoint()
-    chain = start.select("*", F.col("snapshot_id").alias("ancestor_id"), F.lit(0).alias("depth")).checkpoint()
-    length, most = 1, jumps.count()
+    chain = start.select("table_name", "snapshot_id", F.col("snapshot_id").alias("ancestor_id"), F.lit(0).alias("depth")).checkpoint()
+    length, most = 1, None
     while not jumps.isEmpty():
+        most = jumps.count() if most is None else most
         if length > most:
             raise ValueError("a snapshot is its own ancestor")
         further = chain.withColumnRenamed("ancestor_id", "from").join(jumps, ["table_name", "from"])

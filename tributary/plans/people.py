@@ -1,4 +1,4 @@
-"""Every person's history: which name and sex were on record from when to when.
+"""Every person's history, which name and sex were on record from when to when, and the erasure of a person.
 
 A version of a person begins with a record that differs from the one before it. One person may
 have a large share of all records, so no step puts a person's records in one task: records
@@ -7,12 +7,16 @@ are compared within hours first, and only one row for each person and hour joins
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tributary.plans.events import event_spec
-from tributary.plans.ingest import bronze_records, topic_source
-from tributary.session import new_workspace
+from tributary.functions.time import utc_literal
+from tributary.operators.versioned import VersionStore
+from tributary.plans.events import PERSON_SCHEMA, event_spec
+from tributary.plans.ingest import BRONZE_ORDER, bronze_records, topic_source
+from tributary.session import fresh_path, new_workspace
 from tributary.sources.topics import POSITION, read_topic
 
 PLACE = ["timestamp", "partition", "offset", "_place"]
@@ -52,6 +56,24 @@ def versions_of(records: DataFrame, key: str, values: list[str], order: list[str
     return versions.join(following, [key, "version"], "left").select(key, "version", *values, "valid_from", "valid_to", "records")
 
 
+# Runnable jobs over a data folder -------------------------------------------------------
+
+ERASED_PERSON = "7300451"
+SECOND_LOAD = datetime(2024, 3, 15, tzinfo=timezone.utc)
+
+
+def person_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the person records as two versions of a table, erase one person from both, and read the newest."""
+    messages = read_topic(spark, topic_source(data_dir), "person")
+    records = bronze_records(messages, event_spec("person")).select(*PERSON_SCHEMA.fieldNames(), *BRONZE_ORDER)
+    late = F.col("timestamp") >= utc_literal(SECOND_LOAD)
+    store = VersionStore(spark, fresh_path(spark, "persons")).initialize()
+    store.create("person", records.where(~late))
+    store.append("person", records.where(late))
+    store.erase("person", F.col("ID") == F.lit(ERASED_PERSON))
+    return store.read("person")
+
+
 def person_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the history of all persons from the person topic, and read it back."""
     messages = read_topic(spark, topic_source(data_dir), "person").dropDuplicates(POSITION)
