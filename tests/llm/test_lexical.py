@@ -59,7 +59,7 @@ def test_bounds_of_pairs_are_closer():
     queries.weigh(10, np.array([2, 2]))
     # each document has one of the terms often and the other once
     lists = [pa.array([[0, 1], [0, 1]], pa.list_(pa.int32())), pa.array([[9, 1], [1, 9]], pa.list_(pa.int32()))]
-    bounds = lexical.block_lists(pa.table({"doc_id": [1, 2], "n": [10, 10], "terms": lists[0], "counts": lists[1]}), queries, 10, 100)[4]
+    bounds = lexical.block_lists(pa.table({"doc_id": [1, 2], "n": [10, 10], "terms": lists[0], "counts": lists[1]}), queries, 10, 100)[-1]
     assert max(bounds[:2]) < bounds[2] < bounds[0] + bounds[1]
 
 

@@ -5,7 +5,7 @@ scores are integers, so equal documents tie exactly; ties go to the smaller id.
 
 An index made once for a set of queries holds blocks of documents. For each term, a block lists the documents
 that have it and what it adds to their scores (its impact). For pairs of terms that queries ask
-together, it also lists the documents with both, with the joint impact, and keeps the largest
+together, it also lists the largest joint impacts on documents with both, and keeps the largest
 that the pair adds to any document. That is a closer bound than the sum of both terms' own largest impacts,
 since a document rarely has the largest of both.
 
@@ -40,7 +40,10 @@ BLOCK_DOCS = 1 << 12
 ROW_GROUP = 16 << 20
 #: Queries that are sent to all tasks at once; a larger set is searched in parts.
 QUERIES_AT_ONCE = 10_000
-LISTS = ["doc_ids", "starts", "docs", "impacts", "bounds"]
+#: Joint impacts kept for each pair; searches for more documents than that do without them.
+JOINT_IMPACTS = 64
+#: A block's columns and their types. Impacts are stored without the terms' weights, in half the space.
+LISTS = {"doc_ids": np.int64, "starts": np.int64, "docs": np.uint16, "shares": np.uint32, "joint": np.int64, "bounds": np.int64}
 
 
 class Queries:
@@ -94,7 +97,7 @@ def wanted_terms(docs: DataFrame, terms: np.ndarray) -> DataFrame:
 
 
 def block_lists(rows: pa.Table, queries: Queries, documents: int, terms_in_all: int) -> list[np.ndarray]:
-    """The lists of one block: first those of all terms, then those of all pairs."""
+    """The lists of one block, as in LISTS; ``starts`` and ``bounds`` have first all terms, then all pairs."""
     n, inverse = np.unique(rows.column("n").to_numpy(), return_inverse=True)
     length = np.array([50 + 50 * int(x) * documents // terms_in_all for x in n], np.int64)[inverse]
     terms, counts = (rows.column(c).combine_chunks() for c in ("terms", "counts"))
@@ -102,22 +105,24 @@ def block_lists(rows: pa.Table, queries: Queries, documents: int, terms_in_all:
     term, tf = terms.flatten().to_numpy(), counts.flatten().to_numpy().astype(np.int64)
     order = np.argsort(term, kind="stable")
     doc, term, tf = doc[order], term[order], tf[order]
-    impact = queries.weights[term] * (1_000_000_000 * tf // (1000 * tf + 20 * length[doc]))
+    share = 1_000_000_000 * tf // (1000 * tf + 20 * length[doc])
+    impact = queries.weights[term] * share
     starts = np.searchsorted(term, np.arange(len(queries.terms) + 1))
     bounds = [int(impact[a:b].max(initial=0)) for a, b in zip(starts[:-1], starts[1:], strict=True)]
 
-    docs, impacts, ends = [doc], [impact], [starts]
+    joint, ends = [np.zeros(0, np.int64)], [starts, [0]]
     beside = np.zeros(len(rows), np.int64)
     for a, b in queries.pairs:
         first, second = slice(starts[a], starts[a + 1]), slice(starts[b], starts[b + 1])
         beside[doc[first]] = impact[first]
         both = beside[doc[second]] > 0
-        docs.append(doc[second][both])
-        impacts.append(impact[second][both] + beside[docs[-1]])
-        ends.append(ends[-1][-1:] + len(docs[-1]))
-        bounds.append(max(bounds[a], bounds[b], int(impacts[-1].max(initial=0))))
+        together = np.sort(impact[second][both] + beside[doc[second][both]])[-JOINT_IMPACTS:]
         beside[doc[first]] = 0
-    return [rows.column("doc_id").to_numpy(), np.concatenate(ends), np.concatenate(docs).astype(np.int32), np.concatenate(impacts), np.array(bounds, np.int64)]
+        joint.append(together)
+        ends.append(ends[-1][-1:] + np.array([len(together)]))
+        bounds.append(max(bounds[a], bounds[b], int(together.max(initial=0))))
+    lists = rows.column("doc_id").to_numpy(), np.concatenate(ends), doc, share, np.concatenate(joint), np.array(bounds)
+    return [x.astype(t) for x, t in zip(lists, LISTS.values(), strict=True)]
 
 
 class Best:
@@ -138,16 +143,16 @@ class Best:
 
 def search_block(block: list[np.ndarray], queries: Queries, query: int, best: Best) -> None:
     """Add a block's documents that are among the query's best."""
-    doc_ids, starts, docs, impacts, bounds = block
+    doc_ids, starts, docs, impacts, joint, bounds = block
     units = queries.units_of[query]
     units = units[np.argsort(bounds[units], kind="stable")]
     upto = np.cumsum(bounds[units])
     least = best.least()
     for unit in units[units >= len(queries.terms)]:
         # as many documents with both terms score at least this much
-        joint = impacts[starts[unit] : starts[unit + 1]]
-        if len(joint) >= best.size and bounds[unit] > least:
-            least = max(least, int(np.partition(joint, -best.size)[-best.size]))
+        together = joint[starts[unit + 1] : starts[unit + 2]]
+        if len(together) >= best.size:
+            least = max(least, int(together[-best.size]))
     first = int(np.searchsorted(upto, least))  # the units before can't reach it together
     if first == len(units):
         return
@@ -183,7 +188,7 @@ def write_index(docs: DataFrame, queries: Queries, path: str) -> None:
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in (batch.slice(k, BLOCK_DOCS) for batch in batches for k in range(0, batch.num_rows, BLOCK_DOCS)):
             lists = block_lists(pa.Table.from_batches([rows]), shared.value, documents, terms_in_all)
-            yield pa.RecordBatch.from_arrays([pa.array([x.tobytes()], pa.binary()) for x in lists], names=LISTS)
+            yield pa.RecordBatch.from_arrays([pa.array([x.tobytes()], pa.binary()) for x in lists], names=list(LISTS))
 
     written = described.mapInArrow(blocks, ", ".join(f"{c} binary" for c in LISTS)).write
     written.option("parquet.block.size", ROW_GROUP).parquet(f"{path}/blocks")
@@ -196,8 +201,10 @@ def search_index(spark: SparkSession, path: str, queries: Queries, best: int = B
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = [Best(best) for _ in shared.value.ids]
         for row in (batch.slice(k, 1) for batch in batches for k in range(batch.num_rows)):
-            types = [np.int64, np.int64, np.int32, np.int64, np.int64]
-            block = [np.frombuffer(row.column(c)[0].as_buffer(), t) for c, t in zip(LISTS, types, strict=True)]
+            block = [np.frombuffer(row.column(c)[0].as_buffer(), t) for c, t in LISTS.items()]
+            of_terms = np.diff(block[1][: len(shared.value.terms) + 1])
+            block[2] = block[2].astype(np.int64)
+            block[3] = block[3] * np.repeat(shared.value.weights, of_terms)
             for k, best_so_far in enumerate(found):
                 if len(shared.value.units_of[k]):
                     search_block(block, shared.value, k, best_so_far)
