@@ -267,6 +267,8 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
 
     # one text stands for each set, and only the sets in groups are fetched
     chosen = described.join(groups, "node").groupBy("node", "component").agg(F.min("page").alias("page"))
+    chosen.write.parquet(f"{path}/chosen")  # Spark then knows its size, and shuffles no texts for it while it is small
+    chosen = spark.read.parquet(f"{path}/chosen")
     texts = docs.select("page", "text").join(chosen, "page").dropDuplicates(["node"]).select("node", "component", "text")
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
