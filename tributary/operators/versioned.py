@@ -315,6 +315,33 @@ class VersionStore:
         self._log_commit(table, sid, parent, operation, {})
         return sid
 
+    def commit_all(self, changes: DataFrame, schema: T.StructType, operation: str = "overwrite") -> None:
+        """One new snapshot for every table that ``changes`` names; all of these tables share ``schema``.
+
+        ``changes`` holds ``table_name``, ``_change_type`` and the data columns. Tables without changes get no snapshot.
+        """
+        checkpoint_root(self.spark)
+        current = V.current_snapshots(self.history(), self.snapshots()).select("table_name", F.col("snapshot_id").alias("parent_id"))
+        new_id = F.xxhash64("table_name", F.lit(secrets.token_hex(16))).bitwiseAND(F.lit(2**62 - 1))
+        commits = changes.select("table_name").distinct().join(current, "table_name", "left").withColumn("snapshot_id", new_id).checkpoint()
+        (
+            changes.withColumn("_commit_snapshot_id", new_id)
+            .select("table_name", "_commit_snapshot_id", "_change_type", *schema.fieldNames())
+            .hint("rebalance", "table_name", "_commit_snapshot_id")
+            .write.mode("append")
+            .partitionBy("table_name", "_commit_snapshot_id")
+            .parquet(self._path("changes"))
+        )
+        commits = commits.withColumns(
+            {
+                "operation": F.lit(operation),
+                "committed_at": utc_literal(self.clock()),
+                "summary": F.create_map().cast("map<string,string>"),
+            }
+        )
+        self._append("snapshot_log", commits.select(*SNAPSHOT_LOG.fieldNames()))
+        self._append("history_log", commits.select("table_name", F.col("committed_at").alias("made_current_at"), "snapshot_id"))
+
     def update(self, table: str, where: Column, assignments: Mapping[str, Column]) -> int:
         """``UPDATE table SET col = expr, ... WHERE where``; only changed rows are written."""
         changed = self.read(table, where).persist()

@@ -79,11 +79,11 @@ def all_snapshots(snapshots: DataFrame) -> DataFrame:
     return snapshots.select("table_name", "snapshot_id").distinct()
 
 
-def _signed(changes: DataFrame) -> Column:
+def signed(changes: DataFrame) -> Column:
     return F.when(F.col("_change_type") == F.lit(DELETE), F.lit(-1)).otherwise(F.lit(1))
 
 
-def _replicate(df: DataFrame, copies: str) -> DataFrame:
+def replicate(df: DataFrame, copies: str) -> DataFrame:
     """One row per copy: a row with ``copies`` = n becomes n rows."""
     return df.where(F.col(copies) > 0).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col(copies).cast("int")))).drop(
         "_copy", copies
@@ -107,8 +107,8 @@ def resolve_changes(applied: DataFrame, keys: Sequence[str], data_cols: Sequence
     del_keys = dels.select(*key).distinct()
     untouched = adds.join(del_keys, key, "left_anti").select(*keys, *cols)
     touched = adds.join(del_keys, key, "left_semi").unionByName(dels)
-    counted = touched.groupBy(*keys, *cols).agg(F.sum(_signed(touched)).alias("_copies"))
-    return untouched.unionByName(_replicate(counted, "_copies").select(*keys, *cols))
+    counted = touched.groupBy(*keys, *cols).agg(F.sum(signed(touched)).alias("_copies"))
+    return untouched.unionByName(replicate(counted, "_copies").select(*keys, *cols))
 
 
 def rows_from_chain(chain: DataFrame, changes: DataFrame, data_cols: Sequence[str]) -> DataFrame:
