@@ -22,6 +22,7 @@ words is one n-gram; a null text or one without words has an empty set and links
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +40,18 @@ SKETCH_BITS = 20
 BLOCK = 1024
 #: Most parity bits of a set; a set has about as many bits as n-grams up to this.
 PARITY_BITS = 2048
+ARROW_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+@contextmanager
+def small_batches(spark: SparkSession, rows: int = 1000) -> Iterator[None]:
+    """What runs in this context hands texts to Python in batches of a few MB, which executors hold outside their heap."""
+    before = spark.conf.get(ARROW_ROWS)
+    spark.conf.set(ARROW_ROWS, str(min(rows, int(before)) if int(before) > 0 else rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(ARROW_ROWS, before)
 
 
 def ngram_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -231,6 +244,11 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
     ``component_id`` is the smallest id that links lead to, the document's own included. Rows
     without an id take part; only a component without any id has a null one.
     """
+    with small_batches(docs.sparkSession):
+        return _grouped_documents(docs, words, percent)
+
+
+def _grouped_documents(docs: DataFrame, words: int, percent: int) -> DataFrame:
     spark, path = docs.sparkSession, fresh_path(docs.sparkSession, "similar-documents")
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text", F.xxhash64("text").alias("page"))
     # frequent n-grams stand out above the usual count of a sketch value; below that, any order does

@@ -17,7 +17,7 @@ U64 = np.uint64
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
 #: The most text bytes handled at once, unless one text alone is longer.
-BATCH_BYTES = 1 << 20
+BATCH_BYTES = 1 << 18
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
