@@ -97,3 +97,21 @@ def test_components_of_a_long_path(spark):
     found = {r["node"]: r["component"] for r in components(frame).collect()}
     assert len(found) == 501 and len({found[i] for i in range(251)}) == len({found[i] for i in range(251, 501)}) == 1
     assert found[0] != found[500] and components(frame.limit(0)).count() == 0
+
+
+def test_links_are_the_same_for_any_range_of_ngrams(monkeypatch):
+    import numpy as np
+    import pyarrow as pa
+
+    from tributary.llm import jaccard
+
+    rng = np.random.default_rng(3)
+    base = np.unique(rng.integers(0, 2**64, 400, dtype=np.uint64))
+    sets = [np.union1d(rng.choice(base, rng.integers(300, 400), replace=False), rng.integers(0, 2**64, 9, dtype=np.uint64)) for _ in range(40)]
+    near = lambda a, b: 100 * len(np.intersect1d(a, b)) >= 80 * len(np.union1d(a, b))
+    expected = [(a, b) for a in range(40) for b in range(a + 1, 40) if (a < 25) == (b < 25) and near(sets[a], sets[b])]
+    table = pa.table({"grams": pa.array([s.tobytes() for s in sets], pa.binary())})
+    for size in (1 << 17, 1000, 7):
+        monkeypatch.setattr(jaccard, "RANGE_GRAMS", size)
+        a, b = jaccard.really_linked(80)(table, np.array([0, 25]))
+        assert expected and sorted(zip(a.tolist(), b.tolist(), strict=True)) == expected

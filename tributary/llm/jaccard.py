@@ -40,6 +40,8 @@ SKETCH_BITS = 20
 BLOCK = 1024
 #: Most parity bits of a set; a set has about as many bits as n-grams up to this.
 PARITY_BITS = 2048
+#: About how many n-grams of a group are compared at once.
+RANGE_GRAMS = 1 << 17
 ARROW_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
@@ -215,20 +217,27 @@ def really_linked(percent: int) -> Callable[[pa.Table, np.ndarray], tuple[np.nda
         sets = [np.frombuffer(s, np.uint64) for s in table.column("grams").to_pylist()]
         lefts, rights = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         for first, after in zip(starts, np.append(starts[1:], len(sets)), strict=True):
-            size = np.array([len(s) for s in sets[first:after]])
-            row = np.repeat(np.arange(len(size)), size)
-            _, column, documents = np.unique(np.concatenate(sets[first:after]), return_inverse=True, return_counts=True)
-            shared = documents[column] > 1  # other columns add nothing to a product of two rows
-            row, column = row[shared], (np.cumsum(documents > 1) - 1)[column[shared]]
+            group = sets[first:after]
+            size = np.array([len(s) for s in group])
             overlap = np.zeros((len(size), len(size)), np.float32)
             step = max(1, (1 << 22) // len(size))
-            order = np.argsort(column, kind="stable")
-            row, column = row[order], column[order]
-            for start in range(0, int(column[-1]) + 1 if len(column) else 0, step):
-                a, b = np.searchsorted(column, [start, start + step])
-                block = np.zeros((len(size), step), np.float32)
-                block[row[a:b], column[a:b] - start] = 1
-                overlap += block @ block.T
+            # sets are ascending, so ranges of hashes cut all of them into parts that fit in memory
+            parts = max(1, -(-int(size.sum()) // RANGE_GRAMS))
+            edges = np.array([k * (1 << 64) // parts for k in range(1, parts)], np.uint64)
+            cuts = np.stack([np.concatenate([[0], np.searchsorted(s, edges), [len(s)]]) for s in group])
+            for low, high in zip(cuts.T[:-1], cuts.T[1:], strict=True):
+                row = np.repeat(np.arange(len(size)), high - low)
+                grams = np.concatenate([s[i:j] for s, i, j in zip(group, low, high, strict=True)])
+                _, column, documents = np.unique(grams, return_inverse=True, return_counts=True)
+                shared = documents[column] > 1  # other columns add nothing to a product of two rows
+                row, column = row[shared], (np.cumsum(documents > 1) - 1)[column[shared]]
+                order = np.argsort(column, kind="stable")
+                row, column = row[order], column[order]
+                for start in range(0, int(column[-1]) + 1 if len(column) else 0, step):
+                    i, j = np.searchsorted(column, [start, start + step])
+                    block = np.zeros((len(size), min(step, int(column[-1]) + 1 - start)), np.float32)
+                    block[row[i:j], column[i:j] - start] = 1
+                    overlap += block @ block.T
             enough = np.rint(overlap).astype(np.int64) * (100 + percent) >= percent * (size[:, None] + size[None, :])
             a, b = np.nonzero(np.triu(enough, 1))
             lefts.append(a + first)
