@@ -12,6 +12,9 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
+from tributary.session import fresh_path
+from tributary.sources.topics import ENVELOPE
+
 TABLES = [
     "topic_messages",
     "product_reviews",
@@ -110,3 +113,15 @@ def assert_same_rows(spark_df, duck_con, sql: str) -> None:
     assert len(got) == len(expected), f"{len(got)} rows, expected {len(expected)}"
     mismatches = [(g, e) for g, e in zip(got, expected) if g != e]
     assert not mismatches, f"{len(mismatches)} differing rows, first: {mismatches[0]}"
+
+
+@pytest.fixture(scope="session")
+def parted(spark) -> str:
+    """A data folder whose message log is a folder of part files; the messages are made up for the tests."""
+    root, at = fresh_path(spark, "parted"), dt.datetime(2024, 3, 1, 12)
+    people = [(None, b'{"ID": "%d", "Nome": "Ana", "Sexo": "F"}' % k, "person", k % 2, k // 2, at, 0) for k in range(8)]
+    others = [(None, b'{"review_id": "R%d", "star_rating": 4}' % k, "reviews", 0, k, at, 0) for k in range(3)]
+    log = spark.createDataFrame(people + others + people[:1], ENVELOPE)  # the last message was delivered twice
+    log.repartition(3).write.parquet(f"{root}/topic_messages.parquet")
+    spark.range(5).write.parquet(f"{root}/labels.parquet")
+    return root

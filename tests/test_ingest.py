@@ -138,3 +138,7 @@ def test_approximate_distinct_counts_are_close(spark, sf001):
     for r in ingest.hourly_distinct_persons_approx(spark, sf001).collect():
         n = len(seen[(r.year, r.month, r.day, r.hour)])
         assert abs(r.persons - n) <= max(1, 0.05 * n)
+
+
+def test_a_log_of_several_files_is_read_whole(spark, parted):
+    assert ingest.bronze_ingest(spark, parted).count() == 9

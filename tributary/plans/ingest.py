@@ -102,10 +102,10 @@ def latest_per_key(records: DataFrame, key: str, order: list[str], values: list[
 def topic_source(data_dir: str) -> TopicSource:
     """The captured message log of a data folder, read as a topic source.
 
-    The folder holds other tables too, so only the log's file is matched; pointing at
-    the folder keeps it usable as a streaming source, which needs a directory.
+    The log is one file or a folder of part files. A stream takes a single file only through
+    a pattern, so the name stands in braces, which match exactly that name.
     """
-    return TopicSource("parquet", data_dir.rstrip("/"), {"pathGlobFilter": "topic_messages.parquet"})
+    return TopicSource("parquet", f"{data_dir.rstrip('/')}/{{topic_messages.parquet}}")
 
 
 # Runnable jobs over a data folder -------------------------------------------------------
