@@ -17,7 +17,14 @@ from tests import brute_force as bf
 from tests.conftest import normalized
 from tributary.operators.relational import AmbiguousLookup
 from tributary.plans.events import EVENTS, PERSON_SCHEMA
-from tributary.plans.export import CHECKPOINT_SCHEMA, OFFSETS_SCHEMA, export_increment, publish_range, ingest_increment
+from tributary.plans.export import (
+    CHECKPOINT_SCHEMA,
+    OFFSETS_SCHEMA,
+    export_increment,
+    incremental_topic_ingest,
+    ingest_increment,
+    publish_range,
+)
 from tributary.plans.ingest import BRONZE_ORDER
 from tributary.session import fresh_path
 from tributary.sources.topics import TopicSource
@@ -181,3 +188,7 @@ def test_replay_publishes_a_range_and_nothing_else(spark):
     for times in (1, 2):
         assert {r.ID for r in publish_range(table, sink, "person", utc(2024, 3, 1, 1), utc(2024, 3, 1, 3)).collect()} == {"2", "3"}
         assert spark.read.parquet(sink.path).where("key IS NULL").count() == 2 * times
+
+
+def test_increment_from_a_log_of_several_files(spark, parted):
+    assert incremental_topic_ingest(spark, parted).count() == 9
