@@ -28,7 +28,7 @@ from tributary.plans.export import (
 from tributary.plans.ingest import BRONZE_ORDER
 from tributary.session import fresh_path
 from tributary.sources.topics import TopicSource
-from tributary.streaming.ingest import run_to_end, start_dedup_stream, start_event_stream
+from tributary.streaming.ingest import run_to_end, start_dedup_stream, start_event_stream, stream_ingest
 
 BRONZE = [*PERSON_SCHEMA.fieldNames(), *BRONZE_ORDER]
 
@@ -192,3 +192,7 @@ def test_replay_publishes_a_range_and_nothing_else(spark):
 
 def test_increment_from_a_log_of_several_files(spark, parted):
     assert incremental_topic_ingest(spark, parted).count() == 9
+
+
+def test_stream_from_a_log_of_several_files(spark, parted):
+    assert stream_ingest(spark, parted).count() == 9
