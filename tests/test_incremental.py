@@ -28,7 +28,13 @@ from tributary.plans.export import (
 from tributary.plans.ingest import BRONZE_ORDER
 from tributary.session import fresh_path
 from tributary.sources.topics import TopicSource
-from tributary.streaming.ingest import run_to_end, start_dedup_stream, start_event_stream, stream_ingest
+from tributary.streaming.ingest import (
+    run_to_end,
+    start_dedup_stream,
+    start_event_stream,
+    stream_ingest,
+    stream_multi_event_ingest,
+)
 
 BRONZE = [*PERSON_SCHEMA.fieldNames(), *BRONZE_ORDER]
 
@@ -196,3 +202,8 @@ def test_increment_from_a_log_of_several_files(spark, parted):
 
 def test_stream_from_a_log_of_several_files(spark, parted):
     assert stream_ingest(spark, parted).count() == 9
+
+
+def test_streams_of_all_events_from_a_log_of_several_files(spark, parted):
+    counts = stream_multi_event_ingest(spark, parted).select("event", "records").collect()
+    assert sorted(map(tuple, counts)) == [("person", 9), ("reviews", 3)]
