@@ -34,6 +34,7 @@ from tributary.streaming.ingest import (
     start_event_stream,
     stream_ingest,
     stream_multi_event_ingest,
+    stream_offset_dedup,
 )
 
 BRONZE = [*PERSON_SCHEMA.fieldNames(), *BRONZE_ORDER]
@@ -207,3 +208,7 @@ def test_stream_from_a_log_of_several_files(spark, parted):
 def test_streams_of_all_events_from_a_log_of_several_files(spark, parted):
     counts = stream_multi_event_ingest(spark, parted).select("event", "records").collect()
     assert sorted(map(tuple, counts)) == [("person", 9), ("reviews", 3)]
+
+
+def test_each_position_once_from_a_log_of_several_files(spark, parted):
+    assert stream_offset_dedup(spark, parted).count() == 11
