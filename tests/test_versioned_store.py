@@ -299,3 +299,25 @@ def test_deleting_an_absent_row_counts_as_nothing(spark):
     )
     counts = {r.snapshot_id: r.row_count for r in V.row_counts(snapshots, changes, ["k"]).collect()}
     assert counts == {1: 2, 2: 1}
+
+
+@pytest.fixture
+def changed(spark):
+    """A table with one changed row, in a session that takes the table for too large to broadcast."""
+    st = store(spark)
+    st.create("t", spark.createDataFrame([(k, k % 3) for k in [*range(9), 4]], "k int, v int"))
+    st.update("t", F.col("k") == 5, {"v": F.lit(7)})
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
+    yield st
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_merge_looks_up_few_keys_without_shuffling_the_table(spark, changed):
+    found = changed.read_matching("t", spark.createDataFrame([(4,), (5,)], "k int"), ["k"])
+    assert "SortMergeJoin" not in plan(found)
+    assert sorted(map(tuple, found.collect())) == [(4, 1), (4, 1), (5, 7)]

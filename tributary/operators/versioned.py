@@ -212,11 +212,11 @@ class VersionStore:
     def read_matching(self, table: str, keys: DataFrame, on: Sequence[str]) -> DataFrame:
         """Current rows of ``table`` whose ``on`` columns equal a row of ``keys`` (nulls never match).
 
-        The changes are narrowed to those keys before replay (a semi join that adaptive
-        execution broadcasts when the keys are few), so a merge touching a few keys does
-        not replay the whole table.
+        The changes are narrowed to those keys before replay (a semi join that broadcasts
+        the keys when they are few), so a merge touching a few keys does not replay the
+        whole table.
         """
-        applied = self._applied(table, None).join(keys.select(*on).distinct(), list(on), "left_semi")
+        applied = self._applied(table, None).join(V.join_side(keys.select(*on).distinct()), list(on), "left_semi")
         return V.resolve_changes(applied, [], self.schema(table).fieldNames())
 
     def read_at(self, table: str, snapshot_id: int | None, where: Column | None = None) -> DataFrame:

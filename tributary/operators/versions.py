@@ -22,6 +22,8 @@ from tributary.session import checkpoint_root
 
 INSERT = "INSERT"
 DELETE = "DELETE"
+#: Keys that every task may hold in a join with a much larger table.
+MOST_BROADCAST = 1_000_000
 
 
 def current_snapshots(history: DataFrame, snapshots: DataFrame, at: Column | None = None) -> DataFrame:
@@ -90,6 +92,16 @@ def replicate(df: DataFrame, copies: str) -> DataFrame:
     )
 
 
+def join_side(keys: DataFrame) -> DataFrame:
+    """``keys`` for joins that pick rows of a much larger table by them; they are counted at once.
+
+    Few keys go to every task, so the table is not shuffled. More are joined by sorting. Left alone,
+    Spark may shuffle the table and then broadcast the keys after all, and it reads the table back in
+    whole outputs of earlier tasks: one task can get most of the rows.
+    """
+    return keys.hint("broadcast" if keys.count() <= MOST_BROADCAST else "merge")
+
+
 def resolve_changes(applied: DataFrame, keys: Sequence[str], data_cols: Sequence[str]) -> DataFrame:
     """Collapse signed change rows into the rows they leave, one per copy, per ``keys`` group.
 
@@ -104,7 +116,7 @@ def resolve_changes(applied: DataFrame, keys: Sequence[str], data_cols: Sequence
     key = [*keys, "_h"]
     adds = hashed.where(F.col("_change_type") != F.lit(DELETE))
     dels = hashed.where(F.col("_change_type") == F.lit(DELETE))
-    del_keys = dels.select(*key).distinct()
+    del_keys = join_side(dels.select(*key).distinct())
     untouched = adds.join(del_keys, key, "left_anti").select(*keys, *cols)
     touched = adds.join(del_keys, key, "left_semi").unionByName(dels)
     counted = touched.groupBy(*keys, *cols).agg(F.sum(signed(touched)).alias("_copies"))
