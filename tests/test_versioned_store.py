@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from tributary.operators.tables import AmbiguousMergeSource
 from tributary.operators import versions as V
+from tributary.operators import versions as V
 from tributary.operators.versioned import VersionStore
 from tributary.plans.events import REVIEW_SCHEMA
 from tributary.plans.reports import REPORT_SCHEMA, REPORT_TABLE, refresh_report
@@ -321,3 +322,10 @@ def test_a_merge_looks_up_few_keys_without_shuffling_the_table(spark, changed):
     found = changed.read_matching("t", spark.createDataFrame([(4,), (5,)], "k int"), ["k"])
     assert "SortMergeJoin" not in plan(found)
     assert sorted(map(tuple, found.collect())) == [(4, 1), (4, 1), (5, 7)]
+
+
+def test_more_keys_than_are_broadcast_change_the_same_rows(spark, changed, monkeypatch):
+    monkeypatch.setattr(V, "MOST_BROADCAST", 1)
+    found = changed.read_matching("t", spark.createDataFrame([(4,), (5,), (5,)], "k int"), ["k"])
+    assert "SortMergeJoin" in plan(found)
+    assert sorted(map(tuple, found.collect())) == [(4, 1), (4, 1), (5, 7)]
