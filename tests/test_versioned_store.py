@@ -14,7 +14,6 @@ from pyspark.sql import types as T
 
 from tributary.operators.tables import AmbiguousMergeSource
 from tributary.operators import versions as V
-from tributary.operators import versions as V
 from tributary.operators.versioned import VersionStore
 from tributary.plans.events import REVIEW_SCHEMA
 from tributary.plans.reports import REPORT_SCHEMA, REPORT_TABLE, refresh_report
@@ -329,3 +328,9 @@ def test_more_keys_than_are_broadcast_change_the_same_rows(spark, changed, monke
     found = changed.read_matching("t", spark.createDataFrame([(4,), (5,), (5,)], "k int"), ["k"])
     assert "SortMergeJoin" in plan(found)
     assert sorted(map(tuple, found.collect())) == [(4, 1), (4, 1), (5, 7)]
+
+
+def test_few_changed_rows_do_not_shuffle_the_table(changed):
+    rows = changed.read("t")
+    assert "SortMergeJoin" not in plan(rows)
+    assert sorted(map(tuple, rows.collect())) == sorted([(k, 7 if k == 5 else k % 3) for k in [*range(9), 4]])
