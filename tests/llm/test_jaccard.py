@@ -12,6 +12,7 @@ import pytest
 from tributary.llm import jaccard
 from tributary.llm.components import components
 from tributary.llm.jaccard import document_groups, drop_similar, similar_documents
+from tributary.llm.sketches import with_mark
 
 
 def shingles(text, n):
@@ -115,3 +116,27 @@ def test_links_are_the_same_for_any_range_of_ngrams(monkeypatch):
         monkeypatch.setattr(jaccard, "RANGE_GRAMS", size)
         a, b = jaccard.really_linked(80)(table, np.array([0, 25]))
         assert expected and sorted(zip(a.tolist(), b.tolist(), strict=True)) == expected
+
+
+def test_near_copies_are_compared_once(spark, monkeypatch):
+    seen, linked_within = {}, jaccard.linked_within
+
+    def counted(rows, key, payload, link):
+        seen[key] = rows.count()
+        return linked_within(rows, key, payload, link)
+
+    monkeypatch.setattr(jaccard, "linked_within", counted)
+    words = [f"w{k}" for k in range(300)]
+    texts = [" ".join(words), " ".join([*words, "more"]), *(" ".join(f"{c}{k}" for k in range(300)) for c in "abcdef")]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    groups = {r.doc_id: r.component_id for r in jaccard.similar_documents(docs).collect()}
+    assert groups == {0: 0, 1: 0} | {k: k for k in range(2, 8)}
+    assert seen["gram"] <= 4 and seen["component"] == 2
+
+
+def test_marks_miss_no_key_and_pass_few_others(spark):
+    rows = spark.range(-20000, 20000).withColumnRenamed("id", "k").union(spark.sql("SELECT CAST(NULL AS bigint)"))
+    marked = with_mark(rows, rows.where("k % 10 = 0"), "k")
+    assert marked.count() == 40001
+    assert marked.where("k % 10 = 0 AND NOT marked").isEmpty()
+    assert marked.where("marked").count() < 4100

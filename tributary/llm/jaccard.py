@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.llm.components import components, forest
+from tributary.llm.sketches import with_mark
 from tributary.llm.textbytes import combined, hashed_words, mixed, split_batches
 from tributary.session import fresh_path, read_table
 
@@ -134,7 +135,7 @@ def linked_within(rows: DataFrame, key: str, payload: str, link: Callable[[pa.Ta
     """Edges a-b of a spanning forest of the links that ``link`` finds among rows of one key and pair of blocks.
 
     ``link`` gets whole groups, sorted, and where they begin; it returns the row numbers of linked pairs.
-    ``payload`` is the binary column that it compares.
+    ``payload`` is the column that it compares.
     """
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -214,7 +215,7 @@ def really_linked(percent: int) -> Callable[[pa.Table, np.ndarray], tuple[np.nda
     """Pairs of a group whose overlap, a product of incidence rows, reaches the bound that their sizes set."""
 
     def link(table: pa.Table, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        sets = [np.frombuffer(s, np.uint64) for s in table.column("grams").to_pylist()]
+        sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in table.column("grams")]
         lefts, rights = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         for first, after in zip(starts, np.append(starts[1:], len(sets)), strict=True):
             group = sets[first:after]
@@ -247,6 +248,20 @@ def really_linked(percent: int) -> Callable[[pa.Table, np.ndarray], tuple[np.nda
     return link
 
 
+def linked_texts(words: int, percent: int) -> Callable[[pa.Table, np.ndarray], tuple[np.ndarray, np.ndarray]]:
+    """Pairs of a group of texts whose n-grams ``really_linked`` links."""
+    linked = really_linked(percent)
+
+    def grams(batch: pa.RecordBatch) -> pa.Array:
+        values, bounds = ngram_sets(batch.column("text"), words)
+        return pa.array([values[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)], pa.large_binary())
+
+    def link(table: pa.Table, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return linked(pa.table({"grams": pa.chunked_array([grams(b) for b in split_batches(table.to_batches())])}), starts)
+
+    return link
+
+
 def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` for every row of ``docs`` (doc_id, text).
 
@@ -284,29 +299,26 @@ def _grouped_documents(docs: DataFrame, words: int, percent: int) -> DataFrame:
     docs.mapInArrow(describe, schema).write.parquet(f"{path}/documents")
     described = spark.read.parquet(f"{path}/documents")
 
-    listed = described.where("size > 0").select("node", F.explode("first").alias("gram")).distinct()
-    lists = listed.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1")
-    sets = described.where("size > 0").groupBy("node").agg(F.first("size").alias("size"), F.first("parity").alias("parity"))
-    candidates = in_blocks(listed, lists, "gram").join(sets, "node")
+    # one row for each set, however many documents have it
+    described.where("size > 0").select("node", "size", "parity", "first").dropDuplicates(["node"]).write.parquet(f"{path}/sets")
+    sets = spark.read.parquet(f"{path}/sets")
+    listed = sets.select("node", F.explode("first").alias("gram"))
+    lists = listed.groupBy("gram").agg(F.count("*").alias("n"), F.expr("bit_xor(xxhash64(node))").alias("members")).where("n > 1")
+    # near copies meet in many lists; of lists with the same members one is enough
+    lists = lists.groupBy("n", "members").agg(F.min("gram").alias("gram")).select("gram", "n")
+    candidates = in_blocks(listed, lists, "gram").join(sets.select("node", "size", "parity"), "node")
     groups = components(linked_within(candidates, "gram", "parity", maybe_linked(percent)))
     groups.write.parquet(f"{path}/groups")
     groups = spark.read.parquet(f"{path}/groups")
 
-    # one text stands for each set, and only the sets in groups are fetched
+    # one text stands for each set, and only the sets in groups are fetched; n-grams would take more room than texts
+    sizes = groups.groupBy("component").agg(F.count("*").alias("n"))
     chosen = described.join(groups, "node").groupBy("node", "component").agg(F.min("page").alias("page"))
-    chosen.write.parquet(f"{path}/chosen")  # Spark then knows its size, and shuffles no texts for it while it is small
+    in_blocks(chosen, sizes, "component").write.parquet(f"{path}/chosen")
     chosen = spark.read.parquet(f"{path}/chosen")
-    texts = docs.select("page", "text").join(chosen, "page").dropDuplicates(["node"]).select("node", "component", "text")
-
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in split_batches(batches):
-            values, bounds = ngram_sets(batch.column("text"), words)
-            grams = [values[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(grams, pa.binary())], names=["node", "component", "grams"])
-
-    members = texts.mapInArrow(gather, "node bigint, component bigint, grams binary")
-    sizes = groups.groupBy("component").agg(F.count("*").alias("n"))
-    linked = components(linked_within(in_blocks(members, sizes, "component"), "component", "grams", really_linked(percent)))
+    texts = with_mark(docs.select("page", "text"), chosen, "page").where("marked").select("page", "text").dropDuplicates(["page"])
+    members = texts.join(chosen, "page").select("node", "component", "low", "high", "text")
+    linked = components(linked_within(members, "component", "text", linked_texts(words, percent)))
 
     grouped = described.select("doc_id", "size", "node").join(linked, "node", "left")
     grouped = grouped.withColumn("component", F.coalesce("component", "node"))
