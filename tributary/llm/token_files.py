@@ -131,11 +131,11 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
-        for batch in batches:
-            for data in batch.column("ids"):
-                found = np.bincount(widened(data.as_py()), minlength=len(total))
-                found[: len(total)] += total
-                total = found
+        for batch in split_batches(batches, "ids"):
+            ids = np.concatenate([widened(data) for data in batch.column("ids").to_pylist()])
+            found = np.bincount(ids, minlength=len(total))  # as long as the vocabulary, so not for each text
+            found[: len(total)] += total
+            total = found
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], names=["id", "n"])
 
