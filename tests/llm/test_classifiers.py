@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -79,6 +80,19 @@ def test_learned_weights_equal_a_plain_version():
     assert dict(zip(names.tolist(), weights.tolist(), strict=True)) == pytest.approx(expected)
 
 
+def test_rare_ngrams_take_little_memory():
+    rng = np.random.default_rng(4)
+    rows = [np.union1d(rng.integers(1000, 2**32, 5000), np.arange(k % 2, 200, 2)).astype(np.uint32) for k in range(200)]
+    tracemalloc.start()
+    try:
+        names, _ = toxicity.learn_weights(rows, np.arange(200) % 2.0, seed=1)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert 1 < len(names) <= 201
+    assert peak < 3 * sum(r.nbytes for r in rows)
+
+
 def test_very_long_text_is_scored_in_parts(monkeypatch):
     import pyarrow as pa
 

@@ -5,12 +5,14 @@ from __future__ import annotations
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tributary.llm import jaccard
-from tributary.llm.components import components
+from tributary.llm.components import components, forest
 from tributary.llm.jaccard import document_groups, drop_similar, similar_documents
 from tributary.llm.sketches import with_mark
 
@@ -118,6 +120,20 @@ def test_links_are_the_same_for_any_range_of_ngrams(monkeypatch):
         assert expected and sorted(zip(a.tolist(), b.tolist(), strict=True)) == expected
 
 
+def test_large_groups_are_compared_in_little_memory():
+    base = [f"w{k}" for k in range(120)]
+    texts = [" ".join([*base[:60], f"n{i}", *base[60:]]) for i in range(1600)] + ["quite another text"]
+    table, link = pa.table({"text": texts}), jaccard.linked_texts(5, 80)
+    tracemalloc.start()
+    try:
+        root = forest(*link(table, np.zeros(1, np.int64)), len(texts))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert root.tolist() == [0] * 1600 + [1600]
+    assert peak < 50e6
+
+
 def test_near_copies_are_compared_once(spark, monkeypatch):
     seen, linked_within = {}, jaccard.linked_within
 

@@ -55,11 +55,16 @@ def ngram_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def learn_weights(rows: list[np.ndarray], labels: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray]:
     """Features with weights other than 0, the bias in any case, and the weights, from one task's documents."""
-    names, places, docs = np.unique(np.concatenate(rows), return_inverse=True, return_counts=True)
-    kept = docs >= LEAST_DOCS
-    names, renumbered = np.concatenate([[BIAS], names[kept]]), np.cumsum(kept)
-    ends = np.cumsum([len(r) for r in rows])[:-1]
-    examples = [np.append(renumbered[x[kept[x]]], 0) for x in np.split(places, ends)]
+    every = np.concatenate(rows)
+    every.sort()
+    later = every[LEAST_DOCS - 1 :]  # an n-gram of enough documents is found again that many places on
+    names = np.concatenate([[BIAS], np.unique(later[later == every[: len(later)]])])
+    del every, later
+    examples = []
+    for row in rows:
+        at = np.searchsorted(names[1:], row)
+        at = at[names[1:][np.minimum(at, len(names) - 2)] == row] if len(names) > 1 else at[:0]
+        examples.append(np.append(at + 1, 0))
     penalty = np.full(len(names), L1)
     penalty[0] = 0
     z, n = np.zeros(len(names)), np.zeros(len(names))
@@ -101,7 +106,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE
                 order = np.lexsort((features, owners))
                 features, owners = features[order], owners[order]
                 cuts = np.searchsorted(owners, np.arange(1, batch.num_rows))
-                examples += [np.unique(x) for x in np.split(features, cuts)]
+                examples += [np.unique(x).astype(np.uint32) for x in np.split(features, cuts)]  # they have 32 bits
                 marks += batch.column("_toxic").to_pylist()
         if examples:
             names, weights = learn_weights(examples, np.array(marks, float), seed=17)
